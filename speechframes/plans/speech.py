@@ -203,3 +203,20 @@ def utterance_wallclock(spark: SparkSession, folder: str) -> DataFrame:
         F.max(F.when(is_start, F.col("sample_rate"))).alias("sample_rate"))
     return (sp.where(F.col("end_frame").isNotNull())
             .select(REC, "utterance_idx", "start_time", "end_time", duration_ms().alias("duration_ms")))
+
+
+def write_event_lines(events: DataFrame, folder: str, max_lines: int = 10_000) -> None:
+    """Speech events as JSON text lines in part files of at most ``max_lines`` lines."""
+    from speechframes.sinks.outputs import write_json_lines
+
+    write_json_lines(events.select(REC, IDX, "kind"), folder, max_lines)
+
+
+def event_text_sink(spark: SparkSession, folder: str) -> DataFrame:
+    """Speech events written as JSON lines to rolling part files, then read back from the folder."""
+    from speechframes.session import scratch_path
+    from speechframes.sinks.outputs import read_json_lines
+
+    out = scratch_path(spark, "event-lines")
+    write_event_lines(speech_events(spark, folder), out)
+    return read_json_lines(spark, out, "recording_id string, frame_idx bigint, kind string")
