@@ -102,9 +102,15 @@ def int_to_float(values: Column, sample_width: Column) -> Column:
 
 
 def downmix(values: Column, channels: Column) -> Column:
-    """Mean across channels per time step; a trailing incomplete group is dropped."""
+    """Mean across channels per time step; a trailing incomplete group is dropped.
+
+    ``values`` is read once per time step inside the lambda, so pass a column
+    that is already computed (a projected column), not an expression over the
+    whole array, or that expression runs once per sample.
+    """
     steps = F.floor(F.size(values) / channels).cast("int")
-    return F.when(steps <= 0, F.array().cast("array<float>")).otherwise(
+    return F.when(steps <= 0, F.array().cast("array<float>")).when(
+        channels == 1, F.transform(values, lambda x: x.cast("float"))).otherwise(
         F.transform(F.sequence(F.lit(0), steps - 1), lambda t: (
             F.aggregate(F.slice(values, t * channels + 1, channels), F.lit(0.0).cast("double"),
                         lambda acc, x: acc + x.cast("double")) / channels.cast("double")
