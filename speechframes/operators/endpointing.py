@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframes.functions.audio import DEFAULT_OFF, DEFAULT_ON
+from speechframes.session import checkpoint_root
 
 # Indexes per chunk: about 35 minutes of 16 kHz audio. Large enough that the
 # per-chunk summary table stays tiny next to the frames, small enough that
@@ -48,7 +49,7 @@ def _first_true(c):
 
 
 def frame_states(scored: DataFrame, on: float = DEFAULT_ON, off: float = DEFAULT_OFF,
-                 chunk_frames: int = DEFAULT_CHUNK_FRAMES) -> DataFrame:
+                 chunk_frames: int = DEFAULT_CHUNK_FRAMES, materialize: bool = True) -> DataFrame:
     """Endpointing state of every frame.
 
     ``scored`` holds one row per (recording_id, frame_idx) with ``score``
@@ -58,6 +59,9 @@ def frame_states(scored: DataFrame, on: float = DEFAULT_ON, off: float = DEFAULT
     * ``active``: the frame belongs to an open utterance;
     * ``kind``: 'start' on an opening frame, 'end' on a closing frame, else null;
     * ``utterance_idx``: starts at or before the frame minus 1 (null before the first start).
+
+    With ``materialize`` (the default) the per-chunk pass is checkpointed
+    under ``spark.checkpoint.dir`` when this is called, which runs a job.
     """
     if off > on:
         raise ValueError("the off threshold must not exceed the on threshold")
@@ -95,6 +99,13 @@ def frame_states(scored: DataFrame, on: float = DEFAULT_ON, off: float = DEFAULT
                      & _first_true(F.col("_prev_lclosed")))
          .withColumn("_lstarts_upto", F.sum(F.col("_lstart").cast("long")).over(wc_run))
          .withColumn("_lh_chunk", F.max("_hot_idx").over(wc_all)))
+    if materialize:
+        # Both the chunk summary and the per-frame result read ``a``. Written
+        # once to the checkpoint folder (narrow rows, partitioned by recording
+        # and chunk), the frames table is scanned and shuffled once, and the
+        # summary and the join back need no further shuffle of the rows.
+        checkpoint_root(a.sparkSession)
+        a = a.checkpoint(eager=True)
 
     post = F.col("_llh") == F.col("_lh_chunk")
     pre = F.col("_llh").isNull()
