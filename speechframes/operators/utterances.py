@@ -62,7 +62,7 @@ def assemble_utterances(frames: DataFrame, states: DataFrame, repeat_first_frame
 
     One row per closed utterance: recording_id, utterance_idx, n_frames,
     sample_rate, channels, samples. With ``repeat_first_frame`` the start
-    frame is stored twice and counted twice, as the original job buffers it;
+    frame is stored twice and counted twice (the frame-by-frame buffer layout);
     with ``pad_frames`` each frame is zero-padded to the detector's frame size.
     A single utterance is one row, so its length bounds the row size; the
     grouping key is (recording, utterance), so a long recording spreads over

@@ -1,7 +1,7 @@
 """Jobs over uploaded audio files (``audio_files``: path, modification_time, length, content).
 
 ``recording_id`` is always the file's path, unchanged. Suffix tests are
-case-sensitive, as in the original job: '.WAV' and '.flac' are not read.
+case-sensitive: '.WAV' and '.flac' are not read.
 """
 
 from __future__ import annotations

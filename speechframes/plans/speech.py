@@ -57,7 +57,7 @@ def utterance_audio(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def utterance_audio_as_reference(spark: SparkSession, folder: str) -> DataFrame:
-    """Utterance audio as the original job buffers it: padded frames, the start frame twice."""
+    """Utterance audio in the frame-by-frame buffer layout: padded frames, the start frame twice."""
     frames = read_frames(spark, folder)
     audio = assemble_utterances(frames, detect(frames), repeat_first_frame=True, pad_frames=True)
     return audio.select(REC, "utterance_idx", "n_frames", "samples")
