@@ -46,11 +46,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir``. Only when the session leaves it unset
-    (a local run or a test) is a fresh folder created and recorded, so a
-    cluster's shared location is always the one used.
+    on a local master (a local run or a test) is a fresh folder created and
+    recorded; on a cluster the setting is required, so the shared location
+    is always the one used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
         root = tempfile.mkdtemp(prefix="speechframes-ckpt-")
         spark.conf.set("spark.checkpoint.dir", root)
     spark.sparkContext.setCheckpointDir(root)
@@ -63,3 +66,27 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def _filesystem(spark: SparkSession, path: str):
+    """Hadoop FileSystem and Path for ``path``: local disk, HDFS or an object store alike."""
+    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()), jpath
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _filesystem(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder; empty when it does not exist."""
+    fs, p = _filesystem(spark, path)
+    if not fs.exists(p) or not fs.getFileStatus(p).isDirectory():
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def make_dirs(spark: SparkSession, path: str) -> None:
+    fs, p = _filesystem(spark, path)
+    fs.mkdirs(p)
