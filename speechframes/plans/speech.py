@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size
+from speechframes.functions.audio import MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size, silence_frames
+from speechframes.operators.endpointing import frame_states
 from speechframes.operators.endpointing import speech_events as events_of
 from speechframes.operators.utterances import (assemble_utterances, closed_spans, detect, duration_ms, duration_s,
                                                spans)
+from speechframes.session import checkpoint_root
 from speechframes.sources.frames import scored_frames
 from speechframes.tables import read_frames
 
@@ -145,11 +147,18 @@ def open_utterances_at_end(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def min_silence_sweep(spark: SparkSession, folder: str) -> DataFrame:
-    """Closed and open utterances per recording at 1000 ms and at 500 ms of minimum silence."""
+    """Closed and open utterances per recording at 1000 ms and at 500 ms of minimum silence.
+
+    Scores do not depend on the silence setting, so the frames table is
+    scored once and the narrow scored rows are checkpointed; each setting
+    only recomputes its silence length from the sample rate.
+    """
     frames = read_frames(spark, folder)
+    checkpoint_root(spark)
+    scored = scored_frames(frames, keep=("sample_rate",)).checkpoint(eager=True)
 
     def counts(ms, suffix):
-        st = detect(frames, min_silence_ms=ms, keep=())
+        st = frame_states(scored.withColumn("hang", silence_frames(ms)))
         return st.groupBy(REC).agg(
             F.count(F.when(F.col("kind") == "end", F.lit(1))).alias(f"closed_{suffix}"),
             F.max(F.when(F.col("active") & ~F.col("utterance_closed"), F.lit(1)).otherwise(F.lit(0)))
