@@ -50,14 +50,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     recorded; on a cluster the setting is required, so the shared location
     is always the one used.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        if not spark.sparkContext.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
-        root = tempfile.mkdtemp(prefix="speechframes-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    spark.sparkContext.setCheckpointDir(root)
-    return root
+    if root:
+        sc.setCheckpointDir(root)
+        return root
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    if not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that every executor shares")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="speechframes-ckpt-"))
+    return sc.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
