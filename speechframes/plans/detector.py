@@ -143,11 +143,12 @@ def detector_frame_overlap(spark: SparkSession, folder: str) -> DataFrame:
     theirs = frames_in_spans(detector_spans(read_detector_events(spark, folder)),
                              distinct_frames(frames.select(REC, IDX)), [REC, DET]).distinct()
     n_ours = ours.groupBy(REC).agg(F.count(F.lit(1)).alias("ours"))
-    n_theirs = theirs.groupBy(REC, DET).agg(F.count(F.lit(1)).alias("theirs"))
-    both = theirs.join(ours, [REC, IDX]).groupBy(REC, DET).agg(F.count(F.lit(1)).alias("both"))
-    out = (n_theirs.join(n_ours, REC, "left").join(both, [REC, DET], "left")
+    # one pass over the detector's frames gives both its count and the shared count
+    counts = (theirs.join(ours.withColumn("_ours", F.lit(1)), [REC, IDX], "left")
+              .groupBy(REC, DET).agg(F.count(F.lit(1)).alias("theirs"), F.count("_ours").alias("both")))
+    out = (counts.join(n_ours, REC, "left")
            .withColumn("ours", F.coalesce("ours", F.lit(0)).cast("long"))
-           .withColumn("both", F.coalesce("both", F.lit(0)).cast("long")))
+           .withColumn("both", F.col("both").cast("long")))
     denom = F.col("ours") + F.col("theirs") - F.col("both")
     return out.select(REC, DET, "ours", "theirs", "both",
                       F.when(denom != 0, F.col("both") / denom.cast("double")).alias("iou"))
