@@ -6,14 +6,45 @@ returns one row per document unless it says otherwise.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
+from speechframes.llm.bpe import token_digests
 from speechframes.llm.decontamination import find_leaks
 from speechframes.llm.exact_dedup import exact_duplicates
+from speechframes.llm.jaccard_join import linked_documents
 from speechframes.llm.line_dedup import remove_repeated_lines
 from speechframes.llm.secrets import find_secrets
+from speechframes.llm.token_records import read_records, write_records
+from speechframes.session import scratch_path
 from speechframes.tables import read_table
 
+WORD_VOCABULARY = "word_bpe_49k.json"
+BYTE_VOCABULARY = "byte_bpe_50k.json"
+
+
+def vocabulary(name: str) -> str:
+    """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 80 % of their word shingles, directly or through others."""
+    return linked_documents(read_table(spark, folder, "documents"))
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Length and digests of each document's token ids and of the text decoded from them."""
+    return token_digests(read_table(spark, folder, "documents"), vocabulary(WORD_VOCABULARY))
+
+
+def token_record_files(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents written to token record files and read back: place, length and checksum of each."""
+    target = scratch_path(spark, "token-records")
+    write_records(read_table(spark, folder, "documents"), vocabulary(BYTE_VOCABULARY), target)
+    return read_records(spark, target)
+
 
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which document stays of each group of equal texts."""
