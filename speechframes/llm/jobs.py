@@ -9,12 +9,15 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from speechframes.llm.bpe import token_digests
 from speechframes.llm.decontamination import find_leaks
 from speechframes.llm.exact_dedup import exact_duplicates
 from speechframes.llm.jaccard_join import linked_documents
 from speechframes.llm.line_dedup import remove_repeated_lines
+from speechframes.llm.quality import learn, score_quality
+from speechframes.llm.resharding import reshard, slots
 from speechframes.llm.secrets import find_secrets
 from speechframes.llm.token_records import read_records, write_records
 from speechframes.session import scratch_path
@@ -23,6 +26,8 @@ from speechframes.tables import read_table
 WORD_VOCABULARY = "word_bpe_49k.json"
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 
+SHARDS = 16
+
 
 def vocabulary(name: str) -> str:
     """The path of a vocabulary file in the folder that TOKENIZER_DIR names."""
@@ -65,3 +70,30 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Secrets found in each document."""
     return find_secrets(read_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality score of each document, learned from the labelled ones."""
+    docs = read_table(spark, folder, "documents")
+    return score_quality(docs, learn(docs, read_table(spark, folder, "labels")))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents moved from their present files to 16 shards of nearly equal bytes, and read back from there.
+
+    The files, in the order of their names, are dealt into as many runs as there are
+    shards at most; each run is a present shard.
+    """
+    docs = read_table(spark, folder, "documents")
+    listed = docs.select(F.col("_metadata.file_path").alias("path")).distinct().orderBy("path")
+    files = [r.path for r in listed.collect()]
+    runs = spark.createDataFrame([(p, i * SHARDS // max(len(files), SHARDS)) for i, p in enumerate(files)],
+                                 "path string, old int")
+    known = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file")).join(
+        runs, F.col("file") == F.col("path")).select("doc_id", "text", "old")
+    placed = reshard(known, F.col("old"), SHARDS, scratch_path(spark, "shards"))
+    text = F.coalesce("text", F.lit(""))
+    narrow = placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
+                           F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
+    return slots(narrow).withColumn("slot", F.col("slot").cast("long")).withColumn(
+        "grown_shard", F.lit(None).cast("int"))
