@@ -122,3 +122,18 @@ def channel_values(values: Column, channels: Column, channel: Column) -> Column:
     steps = F.floor(F.size(values) / channels).cast("int")
     return F.when(steps <= 0, F.slice(values, 1, 0)).otherwise(
         F.transform(F.sequence(F.lit(0), steps - 1), lambda t: F.element_at(values, t * channels + channel + 1)))
+
+
+def event_kind(kind: Column) -> Column:
+    """A detector event's kind without white space around it, in lower case."""
+    return F.lower(F.regexp_replace(kind, r"^\s+|\s+$", ""))
+
+
+def utc_hour(ts: Column) -> Column:
+    """The start of a timestamp's UTC hour, whatever the session's time zone."""
+    return F.timestamp_seconds(F.floor(F.unix_seconds(ts) / 3600) * 3600)
+
+
+def utc_day(ts: Column) -> Column:
+    """A timestamp's UTC date, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -15,11 +15,13 @@ recogniser again.
 
 from __future__ import annotations
 
+import hashlib
 import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+import pyspark.cloudpickle as cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -39,12 +41,16 @@ SEGMENT_SCHEMA = T.StructType([
     T.StructField("infer_s", T.DoubleType()),
 ])
 
+# Models loaded in this process, by the content of their factory and their name.
 _MODELS: dict = {}
+MODELS_HELD = 2
 
 
 def _model(factory: RecogniserFactory, model_name: str) -> Recogniser:
-    key = (id(factory), model_name)
+    key = (hashlib.sha256(cloudpickle.dumps(factory)).digest(), model_name)
     if key not in _MODELS:
+        while len(_MODELS) >= MODELS_HELD:
+            del _MODELS[next(iter(_MODELS))]
         _MODELS[key] = factory(model_name)
     return _MODELS[key]
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import idiv
+from speechframes.functions.audio import event_kind, idiv
 from speechframes.operators.prefix import keyed_prefix_sum
 from speechframes.operators.sequence import lag_by_chunks
 from speechframes.operators.utterances import detect
@@ -33,7 +33,7 @@ RANGE_BUCKET = 64
 def clean_events(events: DataFrame) -> DataFrame:
     """Once per event_id, kind trimmed and lower-cased (null stays null)."""
     return (events.dropDuplicates(["event_id"])
-            .withColumn("kind", F.lower(F.trim(F.col("kind")))))
+            .withColumn("kind", event_kind(F.col("kind"))))
 
 
 def usable(events: DataFrame) -> DataFrame:

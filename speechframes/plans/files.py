@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import frame_size, idiv
+from speechframes.functions.audio import frame_size, idiv, utc_day
 from speechframes.operators.endpointing import frame_states
 from speechframes.session import scratch_path
 from speechframes.sources.frames import scored_frames
@@ -80,7 +80,7 @@ def corpus_audio_volume(spark: SparkSession, folder: str) -> DataFrame:
     h = with_header(read_audio_files(spark, folder))
     readable = F.coalesce(F.col("hdr.readable"), F.lit(False))
     dur = F.when(readable, F.col("hdr.n_samples") / F.col("hdr.sample_rate").cast("double"))
-    agg = (h.groupBy(F.to_date("modification_time").alias("day"))
+    agg = (h.groupBy(utc_day(F.col("modification_time")).alias("day"))
            .agg(F.count(F.lit(1)).alias("files"), F.count(F.when(readable, F.lit(1))).alias("readable"),
                 F.sum(dur).alias("audio_s")))
     return agg.select("day", "files", "readable", (F.col("files") - F.col("readable")).alias("rejected"),

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size, silence_frames
+from speechframes.functions.audio import MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size, silence_frames, utc_hour
 from speechframes.operators.endpointing import frame_states
 from speechframes.operators.endpointing import speech_events as events_of
 from speechframes.operators.utterances import (assemble_utterances, closed_spans, detect, duration_ms, duration_s,
@@ -193,7 +193,7 @@ def speech_minutes_per_hour(spark: SparkSession, folder: str) -> DataFrame:
     """Closed speech per UTC hour of the start frame's capture time."""
     st = detect(read_frames(spark, folder), keep=("sample_rate", "capture_ts"))
     sp = spans(st, extra=("sample_rate", "capture_ts")).where(F.col("end_frame").isNotNull())
-    return (sp.withColumn("hour", F.date_trunc("hour", F.col("capture_ts")))
+    return (sp.withColumn("hour", utc_hour(F.col("capture_ts")))
             .groupBy("hour")
             .agg(F.count(F.lit(1)).alias("utterances"), F.sum(duration_s()).alias("speech_s"),
                  F.countDistinct(REC).alias("recordings")))

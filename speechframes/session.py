@@ -35,8 +35,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
+    running = SparkSession.getActiveSession()
     for key, value in conf.items():
-        builder = builder.config(key, value)
+        if running is None or running.conf.get(key, None) is None:
+            builder = builder.config(key, value)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     return spark

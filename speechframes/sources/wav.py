@@ -1,8 +1,8 @@
 """Uploaded audio files: suffix routing, WAV header parsing and PCM decoding.
 
 Input rows look like a ``binaryFile`` scan: path, modification_time, length,
-content. Headers are parsed by a small Arrow-batched function that sees only
-the first bytes of each file. Frames and blocks are cut out of the binary
+content. Headers are parsed by a small Arrow-batched function that sees the
+first bytes of each file, and the rest only where a chunk lies further on. Frames and blocks are cut out of the binary
 column by the JVM (``substring``), and only each frame's bytes are handed to
 numpy for decoding, a batch at a time.
 """
@@ -20,8 +20,8 @@ from pyspark.sql.functions import pandas_udf
 
 from speechframes.functions.audio import frame_size, idiv
 
-# Header bytes examined: the 'data' chunk must start within this prefix.
-HEADER_PREFIX_BYTES = 1 << 20
+# Header bytes examined first. Where they lack the 'fmt ' or the 'data' chunk, the whole file is searched.
+HEADER_PREFIX_BYTES = 1 << 16
 BLOCK_SAMPLES = 1024
 
 HEADER_FIELDS = [("readable", T.BooleanType()), ("sample_rate", T.IntegerType()), ("channels", T.IntegerType()),
@@ -128,8 +128,13 @@ def pcm_to_floats(raw: pd.Series, width: pd.Series) -> pd.Series:
 def with_header(files: DataFrame, prefix_bytes: int = HEADER_PREFIX_BYTES) -> DataFrame:
     """Add a ``hdr`` struct (see HEADER_SCHEMA) for files with a '.wav' suffix and some bytes."""
     wav = F.col("path").endswith(".wav") & (F.col("length") > 0)
-    hdr = wav_header(F.substring(F.col("content"), 1, int(prefix_bytes)), F.col("length"))
-    return files.withColumn("hdr", F.when(wav, hdr))
+    short = wav_header(F.substring(F.col("content"), 1, int(prefix_bytes)), F.col("length"))
+    tried = files.withColumn("_short", short)
+    found = F.col("_short.readable")
+    rest = F.when(wav & ~found & (F.col("length") > int(prefix_bytes)), F.col("content"))
+    return (tried.withColumn("_whole", wav_header(rest, F.col("length")))
+            .withColumn("hdr", F.when(wav, F.when(found, F.col("_short")).otherwise(F.col("_whole"))))
+            .drop("_short", "_whole"))
 
 
 def rejection_reason(path: str = "path", length: str = "length", readable: str = "hdr.readable") -> Column:

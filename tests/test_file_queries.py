@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from compare import assert_same_rows, rows_of
-from conftest import duck, table_dir
+from audio_tables import duck, table_dir
 from speechframes.plans import files, files_sql
 from speechframes.sources.wav import AUDIO_FILE_SCHEMA, parse_wav_header, wav_frames
 
@@ -153,3 +153,21 @@ def test_single_named_file_with_unsupported_suffix_raises():
     assert check_named_file("/x/a.wav") == "wav" and check_named_file("/x/b.mp3") == "mp3"
     with pytest.raises(ValueError, match="c.WAV"):
         check_named_file("/x/c.WAV")
+
+
+def test_chunks_are_found_wherever_they_lie(spark):
+    import struct
+
+    def chunk(name, body):
+        return name + struct.pack("<I", len(body)) + body
+
+    fmt = chunk(b"fmt ", struct.pack("<HHIIHH", 1, 1, 16000, 32000, 2, 16))
+    note, short, long = chunk(b"LIST", b"x" * (2 << 20)), chunk(b"data", b"\1\0" * 600), chunk(b"data", b"\1\0" * (1 << 20))
+    bodies = {"late-data.wav": fmt + note + short, "late-fmt.wav": long + fmt, "no-fmt.wav": long, "plain.wav": fmt + short}
+    rows = [(name, None, len(b) + 12, b"RIFF" + struct.pack("<I", len(b) + 4) + b"WAVE" + b) for name, b in bodies.items()]
+    from speechframes.sources.wav import AUDIO_FILE_SCHEMA, with_header
+
+    got = {r.path: (r.hdr.readable, r.hdr.n_samples) for r in with_header(
+        spark.createDataFrame(rows, AUDIO_FILE_SCHEMA)).select("path", "hdr").collect()}
+    assert got == {"late-data.wav": (True, 600), "late-fmt.wav": (True, 1 << 20), "no-fmt.wav": (False, None),
+                   "plain.wav": (True, 600)}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, rows_of
-from conftest import duck, table_dir
+from audio_tables import duck, table_dir
 from speechframes.plans import frame_quality as fq
 from speechframes.plans import frame_sql as sql
 from speechframes.plans import time_windows as tw
