@@ -87,10 +87,12 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     listed = docs.select(F.col("_metadata.file_path").alias("path")).distinct().orderBy("path")
     files = [r.path for r in listed.collect()]
-    runs = spark.createDataFrame([(p, i * SHARDS // max(len(files), SHARDS)) for i, p in enumerate(files)],
-                                 "path string, old int")
-    known = docs.select("doc_id", "text", F.col("_metadata.file_path").alias("file")).join(
-        runs, F.col("file") == F.col("path")).select("doc_id", "text", "old")
+    runs = min(len(files), SHARDS)
+    starts = [files[-(-k * len(files) // runs)] for k in range(1, runs)]
+    old = F.lit(0)
+    for start in starts:
+        old = old + (F.col("_metadata.file_path") >= start).cast("int")
+    known = docs.select("doc_id", "text", old.alias("old"))
     placed = reshard(known, F.col("old"), SHARDS, scratch_path(spark, "shards"))
     text = F.coalesce("text", F.lit(""))
     narrow = placed.select("doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
