@@ -44,16 +44,16 @@ def duration_s(start="start_frame", end="end_frame", sample_rate="sample_rate"):
 def utterance_frame_samples(frames: DataFrame, states: DataFrame, closed_only: bool = True) -> DataFrame:
     """Frames (with samples) that belong to utterances, tagged with utterance_idx.
 
-    The frames table is deduplicated and joined to the narrow states on the
-    frame key, so both shuffles spread one recording over many tasks.
+    Frames meet the narrow states on the frame key, which spreads one
+    recording over many tasks. Copies are dropped after that, among speech
+    frames only and within the join's partitions.
     """
     member = states.where(F.col("active"))
     if closed_only:
         member = member.where(F.col("utterance_closed"))
     member = member.select(REC, IDX, "utterance_idx")
-    wide = distinct_frames(frames.where(F.col("samples").isNotNull()).select(
-        REC, IDX, "sample_rate", "channels", "samples"))
-    return wide.join(member, [REC, IDX], "inner")
+    wide = frames.where(F.col("samples").isNotNull()).select(REC, IDX, "sample_rate", "channels", "samples")
+    return distinct_frames(wide.join(member, [REC, IDX], "inner"))
 
 
 def assemble_utterances(frames: DataFrame, states: DataFrame, repeat_first_frame: bool = False,

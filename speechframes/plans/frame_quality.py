@@ -63,15 +63,15 @@ def drop_short_frames(spark: SparkSession, folder: str) -> DataFrame:
 
 def loudness_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Peak, RMS, DC offset and clipped values over all of a recording's samples."""
-    f = _present(read_frames(spark, folder))
+    f = read_frames(spark, folder).where(F.col("samples").isNotNull())
     zero = F.lit(0.0).cast("double")
-    per_frame = f.select(
-        REC,
+    per_frame = distinct_frames(f.select(
+        REC, IDX,
         F.size("samples").cast("long").alias("n"),
         F.aggregate("samples", zero, lambda a, x: F.greatest(a, F.abs(x.cast("double")))).alias("peak"),
         F.aggregate("samples", zero, lambda a, x: a + x.cast("double") * x.cast("double")).alias("sq"),
         F.aggregate("samples", zero, lambda a, x: a + x.cast("double")).alias("s"),
-        clipped_count("samples").cast("long").alias("clipped"))
+        clipped_count("samples").cast("long").alias("clipped")))
     agg = per_frame.groupBy(REC).agg(F.sum("n").alias("values"), F.max("peak").alias("peak"),
                                      F.sum("sq").alias("sq"), F.sum("s").alias("s"),
                                      F.sum("clipped").alias("clipped"))
@@ -82,9 +82,9 @@ def loudness_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def clipped_frames(spark: SparkSession, folder: str) -> DataFrame:
     """Frames with at least one value at or beyond 32767/32768 in magnitude."""
-    f = _present(read_frames(spark, folder))
-    return (f.select(REC, IDX, clipped_count("samples").cast("int").alias("clipped"), "capture_ts")
-            .where(F.col("clipped") > 0))
+    f = read_frames(spark, folder).where(F.col("samples").isNotNull())
+    return distinct_frames(f.select(REC, IDX, clipped_count("samples").cast("int").alias("clipped"), "capture_ts")
+                           .where(F.col("clipped") > 0))
 
 
 def format_mix_report(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,11 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size, silence_frames, utc_hour
+from speechframes.functions.audio import (MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS, frame_size, idiv,
+                                          silence_frames, utc_hour)
 from speechframes.operators.endpointing import frame_states
 from speechframes.operators.endpointing import speech_events as events_of
 from speechframes.operators.utterances import (assemble_utterances, closed_spans, detect, duration_ms, duration_s,
                                                spans)
+from speechframes.operators.prefix import keyed_prefix_sum
 from speechframes.session import checkpoint_root
 from speechframes.sources.frames import scored_frames
 from speechframes.tables import read_frames
@@ -214,6 +216,42 @@ def utterance_wallclock(spark: SparkSession, folder: str) -> DataFrame:
             .select(REC, "utterance_idx", "start_time", "end_time", duration_ms().alias("duration_ms")))
 
 
+HOUR_US = 3_600_000_000
+
+
+def concurrent_speech(utterances: DataFrame) -> DataFrame:
+    """Per UTC hour: utterances in progress, the most at one instant, and the first such instant.
+
+    Each utterance (start_time, end_time) adds one at its start and takes one
+    away at its end, in every hour it touches. The changes are summed per
+    instant and then run up minute by minute, so no task holds an hour's
+    utterances.
+    """
+    u = utterances.select(F.unix_micros("start_time").alias("_s"), F.unix_micros("end_time").alias("_e"))
+    hour = F.lit(HOUR_US)
+    u = u.where("_e > _s").select("_s", "_e", F.explode(F.sequence(idiv(F.col("_s"), hour),
+                                                                   idiv(F.col("_e") - 1, hour))).alias("_h"))
+    begin = F.greatest(F.col("_s") - F.col("_h") * hour, F.lit(0).cast("long"))
+    end = F.least(F.col("_e") - F.col("_h") * hour, hour)
+    changes = u.select("_h", F.explode(F.array(
+        F.struct(begin.alias("at"), F.lit(1).alias("change"), F.lit(1).alias("begun")),
+        F.struct(end.alias("at"), F.lit(-1).alias("change"), F.lit(0).alias("begun")))).alias("_c"))
+    instants = (changes.groupBy("_h", F.col("_c.at").alias("_at"))
+                .agg(F.sum("_c.change").alias("_change"), F.sum("_c.begun").alias("_begun")))
+    running = keyed_prefix_sum(instants, ["_h"], "_at", "_change", "_before", chunk=60_000_000)
+    hours = running.groupBy("_h").agg(
+        F.sum("_begun").alias("utterances"),
+        F.max(F.struct((F.col("_before") + F.col("_change")).alias("n"), (-F.col("_at")).alias("at"))).alias("_peak"))
+    return hours.select(F.timestamp_micros(F.col("_h") * hour).alias("hour"), "utterances",
+                        F.col("_peak.n").alias("peak"),
+                        F.timestamp_micros(F.col("_h") * hour - F.col("_peak.at")).alias("peak_time"))
+
+
+def peak_concurrent_speech(spark: SparkSession, folder: str) -> DataFrame:
+    """How many recogniser slots live transcription needs: the most utterances at once in each hour."""
+    return concurrent_speech(utterance_wallclock(spark, folder))
+
+
 def write_event_lines(events: DataFrame, folder: str, max_lines: int = 10_000) -> None:
     """Speech events as JSON text lines in part files of at most ``max_lines`` lines."""
     from speechframes.sinks.outputs import write_json_lines

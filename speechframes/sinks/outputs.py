@@ -3,20 +3,23 @@
 * text lines: one JSON object per row in part files of at most N lines, via
   Spark's file writer (a part file is committed whole or not at all);
 * callbacks: each segment handed to a caller's function once per key, with a
-  per-partition ledger so a retried task skips keys it already delivered;
+  shared ledger so a retried task skips keys it already delivered;
 * keyed upsert: a run's segments replace each of its recordings' earlier rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-import os
+import re
 from collections.abc import Callable, Iterable
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SEGMENT_KEY = ["recording_id", "utterance_idx", "segment_idx"]
+SEGMENT_KEY_SCHEMA = "recording_id string, utterance_idx bigint, segment_idx int"
 LINES_PER_FILE = 10_000
 
 
@@ -30,47 +33,49 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(folder)
 
 
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def _ledger(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a ledger folder, by its scheme; a plain path is a mounted one."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)).rstrip("/"))
 
 
 def deliver_once(df: DataFrame, callback: Callable[[dict], None], ledger_folder: str,
-                 key: list[str] | None = None, partitions: int = 8) -> None:
-    """Call ``callback(record)`` once per key for the rows of ``df``.
-
-    Rows are deduplicated by key and hash-partitioned by it into a fixed
-    number of partitions, so a key always lands in the same partition. Each partition appends the keys it has
-    delivered to its own ledger file (flushed after every call); a retried or
-    re-run partition reads the ledger and skips them. The ledger folder must
-    be shared storage that the executors can write (a mounted path).
+                 key: list[str] | None = None) -> None:
+    """Call ``callback(record)`` at most once per key for the rows of ``df``, over retries and reruns.
+
+    The ledger folder, which executors must share, gets a small file under
+    ``claimed`` before a key's call and one under ``done`` after it. A claimed
+    key is never called again. If a task dies during a call, nobody can tell
+    whether the callback took effect: :func:`deliveries_in_doubt` lists such
+    keys. Run it without speculative execution, which starts a task twice.
     """
     key = key or SEGMENT_KEY
-    root = _local_path(ledger_folder)
-    os.makedirs(root, exist_ok=True)
-    cols = df.columns
-    rows = df.dropDuplicates(key).repartition(int(partitions), *key)
-
-    def run(it: Iterable) -> None:
-        from pyspark import TaskContext
-
-        path = os.path.join(root, f"ledger-{TaskContext.get().partitionId():05d}.jsonl")
-        done = set()
-        if os.path.exists(path):
-            with open(path, encoding="utf-8") as fh:
-                for line in fh:
-                    if line.strip():
-                        done.add(tuple(json.loads(line)))
-        with open(path, "a", encoding="utf-8") as fh:
-            for row in it:
-                k = tuple(row[c] for c in key)
-                if k in done:
-                    continue
-                callback({c: row[c] for c in cols})
-                fh.write(json.dumps(list(k)) + "\n")
-                fh.flush()
-                done.add(k)
-
-    rows.foreachPartition(run)
+
+    def note(files: fs.FileSystem, path: str, entry: bytes) -> None:
+        with files.open_output_stream(path) as out:
+            out.write(entry)
+
+    def run(rows: Iterable) -> None:
+        files, root = _ledger(ledger_folder)
+        for row in rows:
+            entry = json.dumps({c: row[c] for c in key}).encode()
+            digest = hashlib.sha256(entry).hexdigest()
+            name = f"{digest}.json"
+            if files.get_file_info(f"{root}/claimed/{name}").type != fs.FileType.NotFound:
+                continue
+            note(files, f"{root}/claimed/{name}", entry)
+            callback(row.asDict())
+            note(files, f"{root}/done/{name}", entry)
+
+    files, root = _ledger(ledger_folder)
+    for state in ("claimed", "done"):
+        files.create_dir(f"{root}/{state}", recursive=True)
+    df.dropDuplicates(key).foreachPartition(run)
+
+
+def deliveries_in_doubt(spark: SparkSession, ledger_folder: str, schema: str = SEGMENT_KEY_SCHEMA) -> DataFrame:
+    """Keys whose call began and was not seen to end."""
+    claimed, done = (spark.read.schema(schema).json(f"{ledger_folder}/{state}") for state in ("claimed", "done"))
+    return claimed.join(done, claimed.columns, "left_anti")
 
 
 def upsert_by_recording(existing: DataFrame, new: DataFrame) -> DataFrame:

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from speechframes.functions.audio import (DEFAULT_LEVEL, MAP_MIN_SILENCE_MS, energy_score, frame_size,
-                                          silence_frames)
+from speechframes.functions.audio import (DEFAULT_LEVEL, MAP_MIN_SILENCE_MS, energy_score, silence_frames)
 
 REC = "recording_id"
 IDX = "frame_idx"
@@ -44,9 +43,9 @@ def split_valid_frames(frames: DataFrame) -> tuple[DataFrame, DataFrame]:
     The quarantine holds recording_id, frame_idx and reason for frames whose
     samples are null or whose length differs from n_valid x channels.
     """
-    d = distinct_frames(frames).withColumn("_problem", payload_problem())
-    good = d.where(F.col("_problem").isNull()).drop("_problem")
-    bad = d.where(F.col("_problem").isNotNull()).select(REC, IDX, F.col("_problem").alias("reason"))
+    problem = payload_problem()
+    good = distinct_frames(frames.where(problem.isNull()))
+    bad = distinct_frames(frames.where(problem.isNotNull()).select(REC, IDX, problem.alias("reason")))
     return good, bad
 
 
@@ -64,7 +63,3 @@ def scored_frames(frames: DataFrame, level: float = DEFAULT_LEVEL, min_silence_m
     return (frames.where(F.col("samples").isNotNull())
             .select(*cols)
             .dropDuplicates(KEY))
-
-
-def with_frame_size(df: DataFrame, name: str = "fs") -> DataFrame:
-    return df.withColumn(name, frame_size("sample_rate"))
