@@ -12,6 +12,7 @@ AUDIO_FILES = "audio_files"
 PCM_FRAMES = "pcm_frames"
 PCM_BLOCKS = "pcm_blocks"
 DETECTOR_EVENTS = "detector_events"
+UPLOAD_BLOCKS = "upload_blocks"
 
 
 def table_path(folder: str, name: str) -> str:
