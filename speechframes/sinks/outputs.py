@@ -78,13 +78,15 @@ def deliveries_in_doubt(spark: SparkSession, ledger_folder: str, schema: str = S
     return claimed.join(done, claimed.columns, "left_anti")
 
 
-def upsert_by_recording(existing: DataFrame, new: DataFrame) -> DataFrame:
+def upsert_by_recording(existing: DataFrame, new: DataFrame, recordings: DataFrame | None = None) -> DataFrame:
     """The segments table after merging a run: the run's recordings replace all their earlier rows.
 
     An anti-join on recording_id drops the replaced recordings' old rows; the
     run's own rows are deduplicated by segment key. Merging the same run
-    again gives the same table.
+    again gives the same table. ``recordings`` lists what the run covered, by
+    recording_id; without it, a recording that has no segments any more keeps
+    its old ones.
     """
-    runs = new.select("recording_id").distinct()
+    runs = (new if recordings is None else recordings).select("recording_id").distinct()
     kept = existing.join(runs, "recording_id", "left_anti")
     return kept.unionByName(new.dropDuplicates(SEGMENT_KEY))

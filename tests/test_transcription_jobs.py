@@ -11,7 +11,7 @@ import pyspark.cloudpickle as cloudpickle
 import pytest
 
 from speechframes.plans.transcription import file_transcription
-from speechframes.sinks.outputs import deliver_once, deliveries_in_doubt
+from speechframes.sinks.outputs import deliver_once, deliveries_in_doubt, upsert_by_recording
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers can't import this module
 
@@ -73,3 +73,11 @@ def test_no_key_is_delivered_twice_when_a_task_dies(spark):
     calls = [int(line) for name in os.listdir(base) if name.startswith("calls-") for line in open(f"{base}/{name}")]
     assert sorted(calls) == list(range(20))
     assert [r.utterance_idx for r in deliveries_in_doubt(spark, f"file:{base}/ledger").collect()] == [7]
+
+
+def test_recording_without_segments_any_more_loses_its_old_ones(spark):
+    old = spark.createDataFrame([("a", 0, 0, "old"), ("b", 0, 0, "old"), ("c", 0, 0, "old")], SEGMENTS)
+    new = spark.createDataFrame([("a", 0, 0, "new")], SEGMENTS)
+    covered = spark.createDataFrame([("a",), ("b",)], "recording_id string")
+    merged = upsert_by_recording(old, new, covered).collect()
+    assert sorted((r.recording_id, r.text) for r in merged) == [("a", "new"), ("c", "old")]
