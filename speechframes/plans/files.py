@@ -1,7 +1,8 @@
 """Jobs over uploaded audio files (``audio_files``: path, modification_time, length, content).
 
 ``recording_id`` is always the file's path, unchanged. Suffix tests are
-case-sensitive: '.WAV' and '.flac' are not read.
+case-sensitive: '.WAV' and '.flac' are not read. One job goes the other way
+and turns the delivered frame log into such files.
 """
 
 from __future__ import annotations
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 
 from speechframes.functions.audio import frame_size, idiv, utc_day
 from speechframes.operators.endpointing import frame_states
-from speechframes.session import scratch_path
+from speechframes.session import scratch_path, written_once
+from speechframes.sinks.wav_archive import write_wav_files
 from speechframes.sources.frames import scored_frames
 from speechframes.sources.wav import (BLOCK_SAMPLES, cut_pcm, pcm_to_ints, readable_wavs, reader_for,
                                       rejection_reason, wav_frames, with_header)
-from speechframes.tables import read_audio_files
+from speechframes.tables import read_audio_files, read_frames
 
 REC = "recording_id"
 
@@ -127,3 +129,9 @@ def utterance_boundaries(spark: SparkSession, folder: str) -> DataFrame:
     """When each utterance starts and ends in every readable uploaded WAV file."""
     return boundaries(wav_frames(read_audio_files(spark, folder)))
 
+
+
+def recording_wav_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered frame log written as WAV files of up to an hour, lost audio as silence; one row per file."""
+    written = write_wav_files(read_frames(spark, folder), scratch_path(spark, "wav-archive"))
+    return written_once(written, "wav-archive-list").drop("path")

@@ -33,8 +33,8 @@ def read_json_lines(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).json(folder)
 
 
-def _ledger(folder: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a ledger folder, by its scheme; a plain path is a mounted one."""
+def shared_folder(folder: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a folder that executors share, by its scheme; a plain path is a mounted one."""
     return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", re.sub("^file:/+", "/", folder)).rstrip("/"))
 
 
@@ -55,7 +55,7 @@ def deliver_once(df: DataFrame, callback: Callable[[dict], None], ledger_folder:
             out.write(entry)
 
     def run(rows: Iterable) -> None:
-        files, root = _ledger(ledger_folder)
+        files, root = shared_folder(ledger_folder)
         for row in rows:
             entry = json.dumps({c: row[c] for c in key}).encode()
             digest = hashlib.sha256(entry).hexdigest()
@@ -66,7 +66,7 @@ def deliver_once(df: DataFrame, callback: Callable[[dict], None], ledger_folder:
             callback(row.asDict())
             note(files, f"{root}/done/{name}", entry)
 
-    files, root = _ledger(ledger_folder)
+    files, root = shared_folder(ledger_folder)
     for state in ("claimed", "done"):
         files.create_dir(f"{root}/{state}", recursive=True)
     df.dropDuplicates(key).foreachPartition(run)

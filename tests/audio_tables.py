@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
 AUDIO_TABLES = ["audio_files", "pcm_frames", "pcm_blocks", "detector_events"]
 
 
@@ -26,3 +29,11 @@ def duck(folder: str):
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con
+
+
+def write_in_parts(df: DataFrame, order: list[str], parts: int, out: str) -> None:
+    """The table cut into ``parts`` folders in this order, the way a live log lands."""
+    ranked = df.withColumn("_part", F.ntile(parts).over(Window.orderBy(*order))).persist()
+    for p in range(parts):
+        ranked.where(F.col("_part") == p + 1).drop("_part").coalesce(1).write.parquet(f"{out}/part-{p:03d}")
+    ranked.unpersist()
