@@ -19,7 +19,6 @@ from speechframes.operators.endpointing import speech_events as events_of
 from speechframes.operators.utterances import (assemble_utterances, closed_spans, detect, duration_ms, duration_s,
                                                spans)
 from speechframes.operators.prefix import keyed_prefix_sum
-from speechframes.session import checkpoint_root
 from speechframes.sources.frames import scored_frames
 from speechframes.tables import read_frames
 
@@ -151,28 +150,23 @@ def open_utterances_at_end(spark: SparkSession, folder: str) -> DataFrame:
 def min_silence_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Closed and open utterances per recording at 1000 ms and at 500 ms of minimum silence.
 
-    Scores do not depend on the silence setting, so the frames table is
-    scored once and the narrow scored rows are checkpointed; each setting
-    only recomputes its silence length from the sample rate.
+    Each scored frame is listed once per setting, under a key that names
+    both the recording and the setting, so one detection pass serves both.
     """
-    frames = read_frames(spark, folder)
-    checkpoint_root(spark)
-    scored = scored_frames(frames, keep=("sample_rate",)).checkpoint(eager=True)
-
-    def counts(ms, suffix):
-        st = frame_states(scored.withColumn("hang", silence_frames(ms)))
-        return st.groupBy(REC).agg(
-            F.count(F.when(F.col("kind") == "end", F.lit(1))).alias(f"closed_{suffix}"),
-            F.max(F.when(F.col("active") & ~F.col("utterance_closed"), F.lit(1)).otherwise(F.lit(0)))
-            .cast("int").alias(f"open_{suffix}"))
-
-    a = counts(MAP_MIN_SILENCE_MS, "1000ms")
-    b = counts(PROCESS_MIN_SILENCE_MS, "500ms")
-    return a.join(b, REC, "full_outer").select(
-        REC, F.coalesce("closed_1000ms", F.lit(0)).cast("long").alias("closed_1000ms"),
-        F.coalesce("closed_500ms", F.lit(0)).cast("long").alias("closed_500ms"),
-        F.coalesce("open_1000ms", F.lit(0)).cast("int").alias("open_1000ms"),
-        F.coalesce("open_500ms", F.lit(0)).cast("int").alias("open_500ms"))
+    settings = F.explode(F.array(*[F.struct(F.lit(ms).alias("ms"), silence_frames(ms).alias("hang"))
+                                   for ms in (MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS)]))
+    scored = (scored_frames(read_frames(spark, folder), keep=("sample_rate",))
+              .select(REC, IDX, "score", settings.alias("setting"))
+              .select(F.struct(REC, "setting.ms").alias(REC), IDX, "score", "setting.hang"))
+    is_open = F.col("active") & ~F.col("utterance_closed")
+    columns = {}
+    for ms in (MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENCE_MS):
+        here = F.col(f"{REC}.ms") == ms
+        columns[f"closed_{ms}ms"] = F.count(F.when(here & (F.col("kind") == "end"), F.lit(1)))
+        columns[f"open_{ms}ms"] = F.max(F.when(here & is_open, F.lit(1)).otherwise(F.lit(0)))
+    counts = frame_states(scored).groupBy(F.col(f"{REC}.{REC}").alias(REC)).agg(
+        *[c.alias(name) for name, c in columns.items()])
+    return counts.select(REC, "closed_1000ms", "closed_500ms", "open_1000ms", "open_500ms")
 
 
 def approx_utterance_length_quantiles(spark: SparkSession, folder: str, accuracy: int = 10000) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from speechframes.functions.audio import idiv
 from speechframes.operators.framing import by_duration, reframe, with_block_offsets
+from speechframes.session import written_once
 
 Decoder = Callable[[bytes], tuple]
 
@@ -57,8 +58,8 @@ def decode_compressed(files: DataFrame, decoder: Decoder, block: int = DECODED_B
 
 def compressed_chunks(files: DataFrame, decoder: Decoder, ms: int = CHUNK_MS) -> DataFrame:
     """100 ms integer chunks of each decoded file; the partial tail chunk is dropped, each chunk emitted once."""
-    blocks = decode_compressed(files, decoder).where(F.col("error").isNull()).drop("error")
-    b = with_block_offsets(blocks)
+    decoded = written_once(decode_compressed(files, decoder), "decoded-blocks")
+    b = with_block_offsets(decoded.where(F.col("error").isNull()).drop("error"))
     frame_of, frame_start = by_duration(ms, F.col("sample_rate"))
     f = reframe(b, frame_of, frame_start, carry=["channels", "sample_rate"], out_idx="chunk_idx")
     k = idiv(idiv(F.col("_n") * 1000, F.col("sample_rate").cast("long")), F.lit(int(ms)).cast("long"))
