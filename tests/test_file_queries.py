@@ -9,6 +9,7 @@ import wave
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from compare import assert_same_rows, rows_of
 from audio_tables import duck, table_dir
@@ -171,3 +172,33 @@ def test_chunks_are_found_wherever_they_lie(spark):
         spark.createDataFrame(rows, AUDIO_FILE_SCHEMA)).select("path", "hdr").collect()}
     assert got == {"late-data.wav": (True, 600), "late-fmt.wav": (True, 1 << 20), "no-fmt.wav": (False, None),
                    "plain.wav": (True, 600)}
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_blocks_and_daily_volume_match_stdlib_reader(spark, tables):
+    folder = table_dir(tables)
+    ints, raw, days = {}, {}, {}
+    for r in spark.read.parquet(f"{folder}/audio_files.parquet").withColumn(
+            "day", F.to_date("modification_time")).collect():
+        day = days.setdefault(r.day, [0, 0, 0.0])
+        day[0] += 1
+        got = _stdlib_read(bytes(r.content)) if r.length and r.path.endswith(".wav") else None
+        if got is None:
+            continue
+        rate, channels, width, values = got
+        day[1] += 1
+        day[2] += len(values) / channels / rate
+        for i, at in enumerate(range(0, len(values), 1024 * channels)):
+            block = values[at:at + 1024 * channels]
+            ints[r.path, i] = (width, channels, len(block) // channels, block.tolist())
+            # 8-bit files hold unsigned bytes, the others signed little-endian integers
+            raw[r.path, i] = b"".join(int(v + 128 if width == 1 else v).to_bytes(width, "little", signed=width > 1)
+                                      for v in block)
+    assert ints
+    assert {(r.recording_id, r.block_idx): (r.sample_width, r.channels, r.n_valid, r.samples)
+            for r in files.wav_int_blocks(spark, folder).collect()} == ints
+    got = files.wav_byte_blocks(spark, folder).collect()
+    assert {(r.recording_id, r.block_idx): bytes(r.pcm) for r in got} == raw
+    assert all(r.n_bytes == len(r.pcm) for r in got)
+    assert_same_rows(rows_of(files.corpus_audio_volume(spark, folder)),
+                     [(day, n, ok, n - ok, seconds) for day, (n, ok, seconds) in days.items()], key_len=1)
