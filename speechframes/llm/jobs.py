@@ -57,7 +57,7 @@ def document_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents with passages cut out that stand earlier in the corpus, and how many lines went."""
+    """Documents with passages cut out that stand earlier in the corpus, and how many lines lost text."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     return remove_repeated_lines(docs, removed_col="removed_lines")
 

@@ -1,9 +1,11 @@
-"""Removing passages that repeat across a corpus, by overlapping windows of three lines.
+"""Removing passages that repeat across a corpus, by overlapping windows of lines and of sentences.
 
-Every run of three consecutive lines is hashed. A run seen before, in the
-same document or in one with a smaller id, is a repeat; the lines covered by
-a document's repeats are merged and cut out. Each line that goes still stands
-at an earlier place, so no line is lost from the corpus as a whole.
+Every run of three consecutive lines is hashed, and so are, from every
+sentence on and up to every sentence, the fewest whole sentences that hold 20
+words, for a line can be a whole paragraph of which only a part repeats. A run seen before, in the same
+document or in one with a smaller id, is a repeat; what a document's repeats
+cover is merged and cut out. Each line or sentence that goes still stands at
+an earlier place, so none is lost from the corpus as a whole.
 """
 
 from __future__ import annotations
@@ -11,14 +13,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechframes.llm.text import let
+from speechframes.llm.text import WORD_SPACES, let, words
 
 WINDOW_LINES = 3
+# Long enough that sentences which merely sound alike stay, short enough to fit into most passages of 50 words.
+PASSAGE_WORDS = 20
+
+# Where sentences begin: on a new line, or after a full stop, question or exclamation mark and white space.
+SENTENCE_START = r"""(?<=\n)|(?<=[.!?]["')”’»]?\s)"""
 
 
 def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  size: int = WINDOW_LINES) -> DataFrame:
-    """All runs of ``size`` lines: id, pos (index of the first line) and key (128-bit hash of the lines).
+    """All runs of ``size`` lines: id, pos and last (indexes of the first and the last line) and key
+    (128-bit hash of the lines).
 
     Runs of blank lines alone, and texts with fewer lines, have none.
     """
@@ -28,43 +36,98 @@ def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
                        lambda i: F.array_join(F.slice("lines", i + 1, size), "\n"))
     return (lines.where(F.size("lines") >= size).select("id", F.posexplode(runs).alias("pos", "run"))
             .where(F.length(F.btrim("run", F.lit(" \t\n\r"))) > 0)
-            .select("id", "pos", F.unhex(F.md5("run")).alias("key")))
+            .select("id", "pos", (F.col("pos") + (size - 1)).alias("last"), F.unhex(F.md5("run")).alias("key")))
+
+
+def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                    size: int = PASSAGE_WORDS) -> DataFrame:
+    """From and up to every sentence, the fewest sentences that hold ``size`` words: id, pos, last, key as for lines.
+
+    White space between sentences makes no difference.
+    """
+
+    def runs(sentences: Column) -> Column:
+        # The index of the sentence that each word belongs to.
+        owners = F.flatten(F.transform(sentences, lambda s, i: F.array_repeat(i.cast("long"), F.size(words(s)))))
+        return let(owners, lambda of: F.when(F.size(of) >= size, F.transform(F.array_distinct(F.transform(
+            F.filter(F.sequence(F.lit(0), F.size(of) - size), lambda w: at_border(of, w)),
+            lambda w: F.shiftleft(F.get(of, w), 32) + F.get(of, w + (size - 1)))), lambda r: run(sentences, r))))
+
+    def at_border(of: Column, w: Column) -> Column:
+        """Whether ``size`` words from w on begin or end with a sentence."""
+        return ((w == 0) | (F.get(of, w) != F.get(of, w - 1))
+                | (w + size == F.size(of)) | (F.get(of, w + (size - 1)) != F.get(of, w + size)))
+
+    def run(sentences: Column, ends: Column) -> Column:
+        pos, last = F.shiftright(ends, 32).cast("int"), ends.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+        text = F.array_join(F.slice(sentences, pos + 1, last - pos + 1), "\n")
+        return F.struct(pos.alias("pos"), last.alias("last"), F.unhex(F.md5(text)).alias("key"))
 
+    sentences = F.transform(F.split(text_col, SENTENCE_START), lambda s: F.btrim(s, F.lit(WORD_SPACES)))
+    return docs.where(F.col(id_col).isNotNull()).select(
+        F.col(id_col).alias("id"), F.inline(let(sentences, runs)))
 
-def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   size: int = WINDOW_LINES) -> DataFrame:
-    """Documents with repeats: id and ``covered``, the distinct indexes of the lines that repeats cover."""
-    windows = line_windows(docs, id_col, text_col, size)
+
+def repeats(windows: DataFrame) -> DataFrame:
+    """Documents with repeated windows: id and ``covered``, the distinct indexes that the repeats cover."""
     first = (windows.groupBy(F.col("key").alias("first_key"))
              .agg(F.min(F.struct("id", "pos")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     later = (windows.join(first, F.col("key") == F.col("first_key"))
-             .where(F.struct("id", "pos") != F.col("first")).select("id", "pos"))
-    return (later.groupBy("id").agg(F.collect_set("pos").alias("starts"))
+             .where(F.struct("id", "pos") != F.col("first")).select("id", "pos", "last"))
+    return (later.groupBy("id").agg(F.collect_set(F.struct("pos", "last")).alias("runs"))
             .select("id", F.array_distinct(F.flatten(F.transform(
-                "starts", lambda p: F.sequence(p, p + (size - 1))))).alias("covered")))
+                "runs", lambda r: F.sequence(r["pos"], r["last"])))).alias("covered")))
+
+
+def _without(text: Column, covered: Column) -> Column:
+    """A text without the covered sentences. Their line breaks stay, so that lines keep their indexes."""
+
+    def left(sentences: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(sentences) - 1), covered)
+        breaks = F.filter(covered, lambda i: F.endswith(F.get(sentences, i), F.lit("\n")))
+        parts = F.sort_array(F.concat(
+            F.transform(kept, lambda i: F.struct(i.alias("i"), F.get(sentences, i).alias("part"))),
+            F.transform(breaks, lambda i: F.struct(i.alias("i"), F.lit("\n").alias("part")))))
+        return F.array_join(parts["part"], "")
+
+    return let(F.split(text, SENTENCE_START), left)
+
+
+def _blank(line: Column) -> Column:
+    return F.length(F.btrim(line, F.lit(WORD_SPACES))) == 0
 
 
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           size: int = WINDOW_LINES, removed_col: str | None = None) -> DataFrame:
     """Documents with their repeated passages cut out, all rows and all other columns unchanged.
 
-    With ``removed_col``, also the number of lines taken from each. A
-    document that is a copy of an earlier one ends up with an empty text. A
-    null text stays null, and a row without an id stays as it is. Rows
-    repeated with the same id count as one document. An empty table gives an
-    empty result.
+    With ``removed_col``, also the number of lines that lost text in each. A
+    copy of an earlier document ends up with an empty text, unless it is
+    shorter than every window. A null text stays null, and a row without an
+    id stays as it is. Rows repeated with the same id count as one document.
+    An empty table gives an empty result.
     """
-    covered = repeated_lines(docs, id_col, text_col, size).select(F.struct("id", "covered").alias("repeats"))
     packed = docs.select(F.struct("*").alias("doc"))
-    joined = packed.join(covered.hint("shuffle_hash"), F.col("doc")[id_col] == F.col("repeats.id"), "left")
+    for name, windows in (("lines", line_windows(docs, id_col, text_col, size)),
+                          ("sentences", passage_windows(docs, id_col, text_col))):
+        covered = repeats(windows).select(F.struct("id", "covered").alias(name))
+        packed = packed.join(covered.hint("shuffle_hash"), F.col("doc")[id_col] == F.col(name)["id"], "left")
+    text = F.col("doc")[text_col]
+    none = F.array().cast("array<int>")
 
-    def without_covered(lines: Column) -> Column:
-        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("repeats.covered"))
-        return F.array_join(F.transform(kept, lambda i: F.get(lines, i)), "\n")
+    def cut(before: Column, after: Column) -> Column:
+        """The lines that stay, and how many lost text."""
+        kept = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), F.coalesce("lines.covered", none))
+        whole = F.filter(kept, lambda i: F.get(before, i) == F.get(after, i))
+        left = F.filter(kept, lambda i: _blank(F.get(before, i)) | ~_blank(F.get(after, i)))
+        return F.struct(F.array_join(F.transform(left, lambda i: F.get(after, i)), "\n").alias("text"),
+                        (F.size(before) - F.size(whole)).alias("removed"))
 
-    text = F.when(F.col("repeats").isNull(), F.col("doc")[text_col]).otherwise(
-        let(F.split(F.col("doc")[text_col], "\n"), without_covered))
-    out = [text.alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
+    after = F.when(F.col("sentences").isNull(), text).otherwise(_without(text, F.col("sentences.covered")))
+    result = F.when(F.col("lines").isNotNull() | F.col("sentences").isNotNull(), let(
+        F.split(text, "\n"), lambda b: let(F.split(after, "\n"), lambda a: cut(b, a))))
+    cleaned = packed.select("doc", F.coalesce(result, F.struct(text.alias("text"), F.lit(0).alias("removed"))).alias("left"))
+    out = [F.col("left.text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     if removed_col:
-        out.append(F.greatest(F.size("repeats.covered"), F.lit(0)).alias(removed_col))
-    return joined.select(*out)
+        out.append(F.col("left.removed").alias(removed_col))
+    return cleaned.select(*out)

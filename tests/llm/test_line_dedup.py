@@ -37,6 +37,25 @@ def test_later_windows_go_and_the_first_stay(spark):
     assert got[101].text == "x\ny" and got[101].removed == 3 and got[102].text == "" and got[101].covered == "z"
 
 
+def test_passages_within_lines_go(spark):
+    # Made-up sentences; the passage stands inside one line, then wrapped over two.
+    rng = random.Random(4)
+
+    def sentence(n):
+        return " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(n)) + rng.choice(".!?")
+
+    own = [sentence(9) for _ in range(8)]
+    passage = [sentence(n) for n in (12, 3, 25, 14)]
+    short = sentence(15)
+    rows = [(1, " ".join([own[0], *passage, own[1]])), (2, " ".join([own[2], *passage, own[3]]) + "\nlast"),
+            (3, f"{own[4]}\n{passage[0]} {passage[1]}\n{passage[2]} {passage[3]} {own[5]}"), (4, " ".join(passage)),
+            (5, f"{own[6]} {short}"), (6, f"{short} {own[7]}")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.text, r.removed) for r in remove_repeated_lines(docs, removed_col="removed").collect()}
+    assert got == {1: (rows[0][1], 0), 2: (f"{own[2]} {own[3]}\nlast", 1), 3: (f"{own[4]}\n{own[5]}", 2), 4: ("", 1),
+                   5: (rows[4][1], 0), 6: (rows[5][1], 0)}
+
+
 def test_nulls_and_empty_tables(spark):
     schema = "doc_id long, text string"
     rows = [(1, None), (2, ""), (None, "a\nb\nc"), (3, "a\nb\nc"), (None, "a\nb\nc")]
