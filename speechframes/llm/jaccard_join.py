@@ -15,8 +15,8 @@ compared, first by their sketches, then by their shingles.
 
 **Frequent codes.** Where many sets meet, as on a passage that thousands of
 documents hold, only the first is compared with the others. That misses no
-link of a set with at most ``spare`` frequent codes, for its links show at a
-rare code too. The others are compared with one another in blocks, apart
+link of a set with no more frequent codes than its smallest possible partner
+has to ``spare``, for its links show at a rare code too. The others are compared with one another in blocks, apart
 from the largest star of sets already linked.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
@@ -209,8 +209,10 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
         .mapInArrow(_near, "u long, v long"), "near-pairs")
 
     frequent = met.where(F.col("size") > FREQUENT).groupBy("node").agg(F.count(F.lit(1)).alias("frequent"))
+    # Linked sets are only sure to share what the smaller one spares, so the smallest possible partner counts.
+    partner = F.ceil(F.col("n") * MIN_PERCENT / 100)
     crowded = (frequent.join(nodes.select("node", "n"), "node")
-               .where(F.col("frequent") > F.floor(F.col("n") / 12) + 1).select("node"))
+               .where(F.col("frequent") > F.floor(partner / 12) + 1).select("node"))
     crowded = written(crowded, "crowded-sets")
     wanted = near.select(F.col("u").alias("node")).unionByName(near.select(F.col("v").alias("node"))).unionByName(crowded)
     ids = wanted.distinct().join(nodes.select("node", F.col("id").alias("wanted_id")), "node")

@@ -71,6 +71,19 @@ def test_crowded_codes_lose_no_link(spark, monkeypatch):
     assert got == expected(rows)
 
 
+def test_links_of_uneven_sets_within_a_template(spark):
+    # Pairs of 12 and 10 shingles, seven of which all texts share; some pairs meet at the template's codes alone.
+    rng = random.Random(9)
+    texts = []
+    for _ in range(150):
+        words = [f"t{i}" for i in range(11)] + [f"w{rng.randrange(10**6)}" for _ in range(5)]
+        texts += [" ".join(words), " ".join(words[:14])]
+    rows = list(enumerate(texts))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.linked_documents(docs).collect()}
+    assert got == expected(rows)
+
+
 def test_linked_sets_share_enough_codes():
     rng = np.random.default_rng(4)
     for n in [*range(4, 70), 127, 128, 200, 255, 256, 700]:
