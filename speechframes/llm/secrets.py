@@ -3,7 +3,7 @@
 Known formats are matched by patterns. For the rest, a window slides over
 each long string of one character class, keeping a count per character; where
 the entropy within the window passes the class's threshold, the string is
-reported, unless an allow-list pattern knows it as harmless.
+reported. Parts that an allow-list pattern knows as harmless don't count.
 
 Spans count code points, end exclusive.
 """
@@ -116,11 +116,16 @@ def _spans(found: Column, kind: str) -> Column:
                                                  m["end"].alias("end"))).cast(f"array<{SPAN}>")
 
 
+def _without_harmless(candidate: Column, allowed: str) -> Column:
+    """A string with each part on the allow list, up to the next ``/``, ``_`` or ``-``, overwritten by dashes."""
+    return F.aggregate(matches(candidate, f"[^/_-]*(?:{allowed})[^/_-]*"), candidate, lambda s, m: F.overlay(
+        s, F.repeat(F.lit("-"), m["end"] - m["start"]), m["start"] + 1))
+
+
 def random_spans(text: Column, rule: RandomClass, allowed: str = ALLOWED, window: int = WINDOW) -> Column:
     """Spans of the random parts of one character class, those on the allow list left out."""
-    candidates = F.filter(matches(text, rule.pattern), lambda m: ~F.rlike(m["found"], F.lit(allowed)))
-    scored = F.transform(candidates, lambda m: F.struct(m["start"].alias("at"), random_part(
-        m["found"], rule.threshold, window).alias("part")))
+    scored = F.transform(matches(text, rule.pattern), lambda m: F.struct(m["start"].alias("at"), random_part(
+        _without_harmless(m["found"], allowed), rule.threshold, window).alias("part")))
     hits = F.filter(scored, lambda x: x["part"]["first"].isNotNull())
     return F.transform(hits, lambda x: F.struct(
         F.lit(KINDS.index("entropy")).alias("kind"), (x["at"] + x["part"]["first"]).alias("start"),

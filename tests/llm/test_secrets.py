@@ -53,5 +53,17 @@ def test_random_strings_are_found_by_entropy(spark):
     assert got[4] == f"entropy:{hits[0]}:{hits[-1] + 20}"
 
 
+def test_random_strings_beside_harmless_words_are_found(spark):
+    # A made-up key behind and before words on the allow list.
+    key = "q7Zp0Lw3Xv9Rb2Tn5Kd8Hs1GfY4mJc6UaQe0Wz7N"
+    rows = [(1, f"see example-data/{key} there"), (2, f"see {key}/placeholder there"), (3, "see example-data/12345678-abcdefgh")]
+    got = {r.doc_id: r.spans for r in find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    for i in (1, 2):
+        _, start, end = got[i].split(":")
+        at = rows[i - 1][1].index(key)
+        assert int(start) <= at and at + len(key) <= int(end)
+    assert got[3] == ""
+
+
 def test_empty_table(spark):
     assert find_secrets(spark.createDataFrame([], "doc_id long, text string")).count() == 0
