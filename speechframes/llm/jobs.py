@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 from speechframes.llm.bpe import token_digests
 from speechframes.llm.decontamination import find_leaks
 from speechframes.llm.exact_dedup import exact_duplicates
+from speechframes.llm.hard_negatives import hard_negatives
 from speechframes.llm.jaccard_join import linked_documents
 from speechframes.llm.line_dedup import remove_repeated_lines
+from speechframes.llm.mixing import mix_sources, word_count
 from speechframes.llm.quality import learn, score_quality
 from speechframes.llm.resharding import reshard, slots
 from speechframes.llm.secrets import find_secrets
+from speechframes.llm.text import written
 from speechframes.llm.token_records import read_records, write_records
+from speechframes.llm.whitening import fit_whitening, identity_error, whiten
 from speechframes.session import scratch_path
 from speechframes.tables import read_table
 
@@ -99,3 +103,35 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
                            F.crc32(text).alias("text_crc32"), F.lit("bytes").alias("law"), "shard")
     return slots(narrow).withColumn("slot", F.col("slot").cast("long")).withColumn(
         "grown_shard", F.lit(None).cast("int"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the mix takes each document.
+
+    Sources in the order of their names, null last, weigh 1, 2, 3, 1 and so on; the mix has as many words as
+    the corpus.
+    """
+    docs = read_table(spark, folder, "documents")
+    sizes = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "document-sizes")
+    names = [r.source for r in sizes.select("source").distinct().collect()]
+    names.sort(key=lambda s: (s is None, s or ""))
+    mixed = mix_sources(sizes, {s: 1 + i % 3 for i, s in enumerate(names)})
+    return mixed.select("doc_id", "size", "source_size", "target", "taken")
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; the label of every seventh vector is moved on by one first,
+    so that the search also meets labels that don't go with the vectors."""
+    rows = read_table(spark, folder, "embeddings")
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives(rows.withColumn("label", moved), F.col("vec_id") % 100 == 0)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's whitened components, one row for each, with the share of variance that they explain."""
+    rows = read_table(spark, folder, "embeddings")
+    model = fit_whitening(rows)
+    explained = F.get(F.lit(model.explained.tolist()).cast("array<double>"), F.col("pos"))
+    return whiten(rows, model).select("vec_id", "deviation", F.posexplode("whitened").alias("pos", "whitened")).select(
+        "vec_id", (F.col("pos") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+        "whitened", explained.alias("explained"), F.lit(identity_error(rows, model)).alias("identity_error"))
