@@ -30,9 +30,11 @@ POSITIVES = 5
 NEGATIVES = 10
 # Negatives score between these shares of the positive's score, in percent.
 LOWEST, HIGHEST = 30, 90
-# Anchors that a task holds at once, and rows to one of its shares. Bound memory, not results.
+# Anchors that a task holds at once, and the most and fewest rows that it holds them against. Bound memory and the
+# number of lists to merge, not results.
 GROUP_ANCHORS = 16_384
 SHARE_ROWS = 1 << 20
+FEWEST_ROWS = 1 << 12
 # Scores computed at once.
 BLOCK_ANCHORS = 1_024
 SEGMENTS = (16, 4)
@@ -164,7 +166,8 @@ def _best_rows(rows: DataFrame, anchors: DataFrame, sizes: tuple[int, int, int],
     """
     n_anchors, n_rows, dims = sizes
     groups = max(1, -(-n_anchors // GROUP_ANCHORS))
-    shares = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups, -(-n_rows // SHARE_ROWS), 1)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) // groups
+    shares = max(min(tasks, -(-n_rows // FEWEST_ROWS)), -(-n_rows // SHARE_ROWS), 1)
 
     def dealt(id_seed: int, parts: int) -> Column:
         return F.pmod(F.xxhash64("id", F.lit(id_seed)), F.lit(parts)).cast("int")
@@ -218,8 +221,8 @@ def hard_negatives(rows: DataFrame, anchor: Column, id_col: str = "vec_id", labe
     positive's score. Higher scores come first, ties by smaller id.
 
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score`` and
-    ``negative_score``. Ids and labels are whole numbers. Rows without an id, a label or a vector, or with an entry that is
-    null or not finite, take no part. Of rows with the same id, the one with the smallest label
+    ``negative_score``. Ids and labels are whole numbers. Rows without an id, a label or a vector, or with an
+    entry that is null or not finite, take no part. Of rows with the same id, the one with the smallest label
     and vector counts. Shorter vectors count as ending in zeros. Without anchors or positives the result is empty.
     """
     vector = F.col(vector_col).cast("array<double>")
@@ -239,14 +242,15 @@ def hard_negatives(rows: DataFrame, anchor: Column, id_col: str = "vec_id", labe
     near = near.withColumns({"least": F.expr(f"(score * {LOWEST} + pmod(-score * {LOWEST}, 100)) div 100"),
                              "most": F.expr(f"(score * {HIGHEST} - pmod(score * {HIGHEST}, 100)) div 100")})
     ranges = near.groupBy(F.col("anchor").alias("of")).agg(*[
-        F.array_agg(F.when(F.col("rank") == i + 1, F.struct("least", "most"))).alias(f"r{i}") for i in range(positives)])
+        F.array_agg(F.when(F.col("rank") == i + 1, F.struct("least", "most"))).alias(f"r{i}")
+        for i in range(positives)])
     # An anchor with fewer positives gets ranges that no score is in.
     bounds = {name: F.array(*[F.coalesce(F.get(f"r{i}", F.lit(0))[name], F.lit(missing)) for i in range(positives)])
               for name, missing in (("least", 1), ("most", 0))}
     asking = anchors.join(ranges.select("of", *[c.alias(n) for n, c in bounds.items()]), F.col("id") == F.col("of"))
     far = _best_rows(known, asking.drop("of"), sizes, False, negatives)
-    return (far.select(F.col("anchor").alias("of"), (F.col("range") + 1).alias("nth"), F.col("other").alias("negative_id"),
-                       F.col("score").alias("negative_score"), F.col("rank").alias("place"))
+    return (far.select(F.col("anchor").alias("of"), (F.col("range") + 1).alias("nth"), F.col("rank").alias("place"),
+                       F.col("other").alias("negative_id"), F.col("score").alias("negative_score"))
             .join(near, (F.col("anchor") == F.col("of")) & (F.col("rank") == F.col("nth")))
             .select(F.col("anchor").alias("anchor_id"), F.col("other").alias("positive_id"),
                     F.col("place").alias("rank"), "negative_id", F.col("score").alias("positive_score"),

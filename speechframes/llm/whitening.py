@@ -155,8 +155,9 @@ def _vectors(rows: DataFrame, id_col: str, vector_col: str) -> DataFrame:
 def fit_whitening(rows: DataFrame, vector_col: str = "embedding", components: int = COMPONENTS) -> Whitening:
     """Learn the whitening from all vectors.
 
-    Vectors that are null, or hold an entry that is null or not finite, are left out; shorter ones count as ending in zeros. Two passes over the
-    rows: their sum, then their products around the mean. Only matrices of the vectors' length reach the driver.
+    Vectors that are null, or hold an entry that is null or not finite, are left out; shorter ones count as ending
+    in zeros. Two passes over the rows: their sum, then their products around the mean. Only matrices of the
+    vectors' length reach the driver.
     """
     vectors = _vectors(rows, vector_col, vector_col).select("vector")
     dims = width(vectors, "vector")
