@@ -23,6 +23,7 @@ from speechframes.functions.audio import frame_size, idiv
 # Header bytes examined first. Where they lack the 'fmt ' or the 'data' chunk, the whole file is searched.
 HEADER_PREFIX_BYTES = 1 << 16
 BLOCK_SAMPLES = 1024
+UNKNOWN_SIZE = 2**32 - 1
 
 HEADER_FIELDS = [("readable", T.BooleanType()), ("sample_rate", T.IntegerType()), ("channels", T.IntegerType()),
                  ("sample_width", T.IntegerType()), ("data_offset", T.LongType()), ("data_bytes", T.LongType()),
@@ -59,7 +60,8 @@ def parse_wav_header(prefix: bytes | None, length: int) -> tuple:
 
     Readable means: 'RIFF' at 0, 'WAVE' at 8, a complete 'fmt ' chunk with
     format code 1, at least one channel and 8, 16 or 24 bits, and a 'data'
-    chunk. Data bytes present are capped by the file's length.
+    chunk. Data bytes present are capped by the file's length; a size of
+    4294967295, the largest there is, stands for all that follows.
     """
     bad = (False, None, None, None, None, None, None)
     if prefix is None or len(prefix) < 12 or prefix[0:4] != b"RIFF" or prefix[8:12] != b"WAVE":
@@ -87,7 +89,9 @@ def parse_wav_header(prefix: bytes | None, length: int) -> tuple:
         return bad
     width = bits // 8
     offset, declared = data
-    present = max(0, min(declared, int(length) - offset))
+    present = max(0, int(length) - offset)
+    if declared < UNKNOWN_SIZE:
+        present = min(declared, present)
     n_samples = present // (channels * width)
     return True, int(rate), int(channels), int(width), int(offset), int(present), int(n_samples)
 
@@ -98,6 +102,10 @@ def wav_header(prefix: pd.Series, length: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=[n for n, _ in HEADER_FIELDS])
 
 
+# Keeps the optimizer from calling the function again wherever one of its fields is used.
+wav_header = wav_header.asNondeterministic()
+
+
 def decode_pcm(raw: bytes, width: int) -> np.ndarray:
     """Little-endian PCM bytes to integers; 8-bit data is unsigned and re-centred to -128..127."""
     if width == 1:
@@ -156,21 +164,23 @@ def cut_pcm(wavs: DataFrame, samples_per_piece: Column, idx_name: str) -> DataFr
     """One row per consecutive piece of the data chunk: raw bytes and samples per channel.
 
     ``samples_per_piece`` is per channel; the last piece may be short.
-    Header-only files give no rows.
+    Header-only files give no rows. The pieces are cut before they become
+    rows, so that no row carries its whole file along.
     """
-    per = samples_per_piece.cast("long")
-    k = idiv(F.col("n_samples") + per - 1, per)
-    ex = wavs.where(F.col("n_samples") > 0).withColumn("_per", per).withColumn(
-        idx_name, F.explode(F.sequence(F.lit(0).cast("long"), k - 1)))
-    i = F.col(idx_name)
-    n_valid = F.least(F.col("_per"), F.col("n_samples") - i * F.col("_per"))
+    per = F.col("_per")
     frame_bytes = F.col("channels").cast("long") * F.col("sample_width")
-    start = F.col("data_offset") + i * F.col("_per") * frame_bytes + 1
-    return (ex.withColumn("n_valid", n_valid.cast("int"))
-            .withColumn("_start", start.cast("int"))
-            .withColumn("_len", (n_valid * frame_bytes).cast("int"))
-            .withColumn("pcm", F.expr("substr(content, _start, _len)"))
-            .drop("_start", "_len", "_per"))
+
+    def piece(i: Column) -> Column:
+        n_valid = F.least(per, F.col("n_samples") - i * per)
+        start = F.col("data_offset") + i * per * frame_bytes + 1
+        pcm = F.substr(F.col("content"), start.cast("int"), (n_valid * frame_bytes).cast("int"))
+        return F.struct(i.alias(idx_name), n_valid.cast("int").alias("n_valid"), pcm.alias("pcm"))
+
+    wavs = wavs.where(F.col("n_samples") > 0).withColumn("_per", samples_per_piece.cast("long"))
+    k = idiv(F.col("n_samples") + per - 1, per)
+    pieces = F.transform(F.sequence(F.lit(0).cast("long"), k - 1), piece)
+    return wavs.withColumn("_piece", F.explode(pieces)).select(
+        *[c for c in wavs.columns if c not in ("content", "_per")], "_piece.*")
 
 
 def wav_frames(files: DataFrame) -> DataFrame:
