@@ -1,35 +1,43 @@
-"""A data source that reads WAV files of any size in byte ranges.
+"""A data source that reads WAV files of any size in byte ranges, and follows files that still grow.
 
     spark.dataSource.register(WavFrames)
     frames = spark.read.format("wav_frames").load("/data/recorders")
+    live = spark.readStream.format("wav_frames").load("/data/recorders")
 
 A binary file scan holds a whole file in one row and ends at 2 GiB. Here a file is
 divided by its length alone, and each task seeks to its range and decodes the frames that begin
-there. So one long file is shared by many tasks, and no task holds more than a few seconds of audio.
+there. So one long file is shared by many tasks, and no task holds more than a few seconds of audio. A stream's
+offset is the length of each file, so a micro-batch reads what was written since the last one.
 """
 
 from __future__ import annotations
 
 import struct
+import time
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from speechframes.sinks.outputs import shared_folder
 from speechframes.sources.wav import check_named_file, decode_pcm, parse_wav_header
 
 RANGE_BYTES = 64 << 20
+# A file that has not grown for this long is finished.
+IDLE_SECONDS = 600
 # Frames decoded at once: half a minute at 16 kHz.
 BATCH_FRAMES = 1024
 
 FRAME_SCHEMA = ("recording_id string, frame_idx bigint, start_sample bigint, sample_rate int, channels int, "
                 "n_valid int, is_last boolean, samples array<float>")
+ARROW_SCHEMA = pa.schema([
+    ("recording_id", pa.string()), ("frame_idx", pa.int64()), ("start_sample", pa.int64()), ("sample_rate", pa.int32()),
+    ("channels", pa.int32()), ("n_valid", pa.int32()), ("is_last", pa.bool_()), ("samples", pa.list_(pa.float32()))])
 
 
 @dataclass(frozen=True)
@@ -144,12 +152,82 @@ class _RangeReader(DataSourceReader):
                                      starting_from(partition.end), frames - 1)
 
 
+@dataclass
+class Growth(InputPartition):
+    path: str
+    begin: int
+    end: int
+    finished: bool
+
+
+class _GrowthReader(DataSourceStreamReader):
+    """Offsets are {path: [length, finished]} of the files that are there."""
+
+    def __init__(self, path: str, range_bytes: int, idle_seconds: float) -> None:
+        self.path, self.range_bytes, self.idle_seconds = path, range_bytes, idle_seconds
+
+    def initialOffset(self) -> dict:
+        return {}
+
+    def latestOffset(self) -> dict:
+        old = time.time() - self.idle_seconds
+        return {path: [info.size, info.mtime.timestamp() <= old] for path, info in list_wavs(self.path)}
+
+    def partitions(self, start: dict, end: dict) -> Sequence[InputPartition]:
+        parts = []
+        for path, (length, finished) in end.items():
+            known, was_finished = start.get(path, (0, False))
+            begins = range(known, length, self.range_bytes)
+            parts += [Growth(path, b, min(b + self.range_bytes, length), False) for b in begins]
+            if finished and not was_finished:
+                parts.append(Growth(path, length, length, True))
+        return parts or [Growth("", 0, 0, False)]
+
+    def read(self, partition: Growth) -> Iterator[pa.RecordBatch]:
+        if not partition.path:
+            return
+        files, name = shared_folder(partition.path)
+        with files.open_input_file(name) as file:
+            layout = read_layout(file, partition.end)
+            if layout is None:
+                return
+            step = layout.channels * layout.width
+            layout = replace(layout, n_samples=max(0, partition.end - layout.offset) // step)
+
+            def complete(length: int) -> int:
+                """Whole frames in the file when it had this length."""
+                return max(0, length - layout.offset) // layout.frame_bytes
+
+            if not partition.finished:
+                yield from frame_batches(file, partition.path, layout, complete(partition.begin),
+                                         complete(partition.end), None)
+                return
+            last = complete(partition.end)
+            if layout.n_samples > last * layout.frame_size:
+                yield from frame_batches(file, partition.path, layout, last, last + 1, last)
+            else:
+                row = {"recording_id": partition.path, "frame_idx": last, "start_sample": last * layout.frame_size,
+                       "sample_rate": layout.rate, "channels": layout.channels, "n_valid": 0, "is_last": True,
+                       "samples": None}
+                yield pa.RecordBatch.from_pylist([row], schema=ARROW_SCHEMA)
+
+    def commit(self, end: dict) -> None:
+        pass
+
+    def stop(self) -> None:
+        pass
+
+
 class WavFrames(DataSource):
     """Frames of WAV files: 512 samples per channel at 16 kHz, else 256, the last one as short as it is.
 
     Option ``rangeBytes``: bytes to a task. ``recording_id`` is a file's path, beginning as the path given. Files
     with a broken header have no rows. Where a header gives 4294967295 bytes, as from 4 GiB on, the samples run to the
     file's end.
+
+    As a stream, files are followed while they grow, whatever their headers say of their size: each frame comes once it is
+    complete. After ``idleSeconds`` without growth a file is finished, and its short last frame comes with ``is_last``; if all
+    frames were complete, a row without samples says so. What is appended later is ignored.
     """
 
     @classmethod
@@ -162,8 +240,18 @@ class WavFrames(DataSource):
     def reader(self, schema) -> DataSourceReader:
         return _RangeReader(self.options["path"], int(self.options.get("rangeBytes", RANGE_BYTES)))
 
+    def streamReader(self, schema) -> DataSourceStreamReader:
+        return _GrowthReader(self.options["path"], int(self.options.get("rangeBytes", RANGE_BYTES)),
+                             float(self.options.get("idleSeconds", IDLE_SECONDS)))
+
 
 def read_wav_frames(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
     """Frames of one WAV file or of all in a folder, whatever their size."""
     spark.dataSource.register(WavFrames)
     return spark.read.format("wav_frames").option("rangeBytes", range_bytes).load(path)
+
+
+def follow_wav_frames(spark: SparkSession, path: str, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
+    """A stream of the frames of WAV files under a folder, as recorders write them."""
+    spark.dataSource.register(WavFrames)
+    return spark.readStream.format("wav_frames").option("idleSeconds", idle_seconds).load(path)
