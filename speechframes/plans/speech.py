@@ -16,6 +16,7 @@ from speechframes.functions.audio import (MAP_MIN_SILENCE_MS, PROCESS_MIN_SILENC
                                           silence_frames, utc_hour)
 from speechframes.operators.endpointing import frame_states
 from speechframes.operators.endpointing import speech_events as events_of
+from speechframes.operators.length_limit import limited_utterances
 from speechframes.operators.utterances import (assemble_utterances, closed_spans, detect, duration_ms, duration_s,
                                                spans)
 from speechframes.operators.prefix import keyed_prefix_sum
@@ -261,3 +262,9 @@ def event_text_sink(spark: SparkSession, folder: str) -> DataFrame:
     out = scratch_path(spark, "event-lines")
     write_event_lines(speech_events(spark, folder), out)
     return read_json_lines(spark, out, "recording_id string, frame_idx bigint, kind string")
+
+
+def length_limited_utterances(spark: SparkSession, folder: str, max_seconds: float = 4) -> DataFrame:
+    """Audio of every closed utterance, those over ``max_seconds`` in pieces that end at quiet moments."""
+    frames = read_frames(spark, folder)
+    return limited_utterances(frames, detect(frames), max_seconds).drop("sample_rate", "channels")
