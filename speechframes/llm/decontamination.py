@@ -79,4 +79,5 @@ def without_leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", tex
                   **options) -> DataFrame:
     """The documents that hold no benchmark item, unchanged. Rows without an id stay."""
     leaked = find_leaks(docs, items, id_col, text_col, **options).select(F.col(id_col).alias("leaked_id")).distinct()
-    return docs.join(leaked, docs[id_col] == F.col("leaked_id"), "left_anti")
+    rows = docs.select(F.struct(*docs.columns).alias("row"))  # apart from any column of that name
+    return rows.join(leaked, F.col("row")[id_col] == F.col("leaked_id"), "left_anti").select("row.*")

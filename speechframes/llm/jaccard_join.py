@@ -17,7 +17,8 @@ compared, first by their sketches, then by their shingles.
 documents hold, only the first is compared with the others. That misses no
 link of a set with no more frequent codes than its smallest possible partner
 has to ``spare``, for its links show at a rare code too. The others are compared with one another in blocks, apart
-from the largest star of sets already linked.
+from the largest star of sets already linked. Each task keeps only links that connect what its earlier ones don't, so a
+group of thousands gives about one link per set.
 
 Words are separated by ASCII white space and compared with A-Z in lower case.
 A shorter text is one shingle, and a text without words has none and no links.
@@ -30,7 +31,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from speechframes.llm.batches import portions
@@ -44,8 +45,10 @@ SMALLEST = 4
 MIN_SEGMENTS = 16
 # A code at which more sets meet counts as frequent.
 FREQUENT = 16
-# Shingles of the sets that are compared with all others in one pass; bounds what a task holds.
+# Shingles of the sets that a task compares others with; bounds what it holds.
 BLOCK_SHINGLES = 1_000_000
+# Fewest sets that are worth a task of their own.
+SLICE_SETS = 500
 
 SHIFT, ONE = np.uint64(20), np.uint64(1)
 
@@ -111,7 +114,7 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in portions(batches):
         sets = shingle_sets(part.column("text"))
         yield pa.RecordBatch.from_pydict({
-            "id": part.column("id"), "n": pa.array([len(s) for s in sets], pa.int64()),
+            "id": part.column("id"), "text_hash": part.column("text_hash"), "n": pa.array([len(s) for s in sets], pa.int64()),
             "node": pa.array([set_code(s) if len(s) else None for s in sets], pa.int64()),
             "sketch": pa.array([sketch(s) if len(s) >= SMALLEST else None for s in sets], pa.binary())})
 
@@ -144,53 +147,100 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield part.select(["u", "v"]).filter(pa.array([linked(a, b) for a, b in zip(*sides, strict=True)], pa.bool_()))
 
 
-def _against(block: list[tuple[int, np.ndarray]]):
-    """Compares every set of a task with all sets of a block by looking up its shingles among theirs."""
-    names = np.array([node for node, _ in block])
-    sizes = np.array([len(s) for _, s in block])
-    shingles = np.concatenate([s for _, s in block])
-    order = np.argsort(shingles, kind="stable")
-    shingles, owner = shingles[order], np.repeat(np.arange(len(block)), sizes)[order]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in portions(batches):
-            out_u, out_v = [], []
-            for node, s in zip(part.column("node").to_pylist(), shingle_sets(part.column("text")), strict=True):
-                low, high = np.searchsorted(shingles, s), np.searchsorted(shingles, s, "right")
-                held = high - low
-                places = np.repeat(low, held) + np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
-                common = np.bincount(owner[places], minlength=len(sizes))
-                hits = names[(100 * common >= MIN_PERCENT * (sizes + len(s) - common)) & (names != node)]
-                out_u.append(np.full(len(hits), node))
-                out_v.append(hits)
-            yield pa.RecordBatch.from_pydict({"u": np.concatenate(out_u).astype(np.int64),
-                                              "v": np.concatenate(out_v).astype(np.int64)})
-
-    return run
-
-
-def _blocks(texts: DataFrame) -> Iterator[list[tuple[int, np.ndarray]]]:
-    """The sets of a table in blocks of bounded size."""
-    block, held = [], 0
-    for row in texts.toLocalIterator():
-        s = shingle_sets(pa.array([row.text]))[0]
-        block.append((row.node, s))
-        held += len(s)
-        if held >= BLOCK_SHINGLES:
-            yield block
-            block, held = [], 0
-    if block:
-        yield block
+class _Forest:
+    """Which of the sets that a task has met are connected."""
+
+    def __init__(self) -> None:
+        self.parent: dict[int, int] = {}
+
+    def root(self, node: int) -> int:
+        parent = self.parent
+        while (up := parent.get(node, node)) != node:
+            parent[node] = parent.get(up, up)
+            node = up
+        return node
+
+    def connect(self, a: int, b: int) -> bool:
+        """Join two groups; False if they were one already."""
+        a, b = self.root(a), self.root(b)
+        self.parent[a] = b
+        return a != b
+
+
+class _Block:
+    """Sets among whose shingles those of other sets are looked up."""
+
+    def __init__(self, names: list[int], sets: list[np.ndarray]) -> None:
+        self.names, self.sizes = np.array(names), np.array([len(s) for s in sets])
+        shingles = np.concatenate(sets)
+        order = np.argsort(shingles, kind="stable")
+        self.shingles, self.owner = shingles[order], np.repeat(np.arange(len(sets)), self.sizes)[order]
+        self.forest = _Forest()
+
+    def links(self, node: int, s: np.ndarray) -> list[int]:
+        """Members linked to a set that earlier links don't connect to it."""
+        low, high = np.searchsorted(self.shingles, s), np.searchsorted(self.shingles, s, "right")
+        held = high - low
+        places = np.repeat(low, held) + np.arange(held.sum()) - np.repeat(np.cumsum(held) - held, held)
+        common = np.bincount(self.owner[places], minlength=len(self.sizes))
+        hits = self.names[(100 * common >= MIN_PERCENT * (self.sizes + len(s) - common)) & (self.names != node)]
+        return [v for v in hits.tolist() if self.forest.connect(node, v)]
+
+
+def _compare_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between the sets of each cell's block, which come first, and its other sets."""
+    cell, names, sets, block = None, [], [], None
+    for part in portions(batches):
+        out = []
+        rows = zip(*[part.column(c).to_pylist() for c in ("block", "slice", "other", "node")],
+                   shingle_sets(part.column("text")), strict=True)
+        for b, k, other, node, s in rows:
+            if (b, k) != cell:
+                cell, names, sets, block = (b, k), [], [], None
+            if not other:
+                names.append(node)
+                sets.append(s)
+            elif names:
+                block = block or _Block(names, sets)
+                out += [(node, v) for v in block.links(node, s)]
+        yield pa.RecordBatch.from_pydict({"u": pa.array([u for u, _ in out], pa.int64()),
+                                          "v": pa.array([v for _, v in out], pa.int64())})
+
+
+def crowded_links(crowded: DataFrame, rest: DataFrame) -> DataFrame:
+    """Links (u, v) that connect what linked sets connect, where one is in ``rest`` and the other in ``crowded``.
+
+    Both have node, n and text. The sets of ``rest`` are dealt into blocks of bounded size, and those of ``crowded`` into
+    slices; each block meets each slice in one task.
+    """
+    total = rest.agg(F.sum("n")).first()[0] or 0
+    blocks = -(-total // BLOCK_SHINGLES)
+    partitions = int(rest.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slices = max(1, min(partitions // max(blocks, 1), crowded.count() // SLICE_SETS))
+
+    def dealt(seed: int, parts: int) -> Column:
+        return F.pmod(F.xxhash64("node", F.lit(seed)), F.lit(max(parts, 1))).cast("int")
+
+    def each(parts: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(max(parts, 1) - 1)))
+
+    held = rest.withColumn("block", dealt(1, blocks)).withColumn("slice", each(slices)).withColumn("other", F.lit(False))
+    others = (crowded.withColumn("slice", dealt(2, slices)).withColumn("block", each(blocks))
+              .withColumn("other", F.lit(True)))
+    columns = ["block", "slice", "other", "node", "text"]
+    cells = (held.select(columns).unionByName(others.select(columns)).repartition("block", "slice")
+             .sortWithinPartitions("block", "slice", "other"))
+    return cells.mapInArrow(_compare_cells, "u long, v long")
 
 
 def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """Links (u, v) between different sets that connect whatever linked documents connect.
 
-    ``docs`` has id and text, ``sets`` one row per document: id, n, node, sketch.
+    ``docs`` has id, text and text_hash, ``sets`` one row per document: id, text_hash, n, node, sketch.
     """
     codes = docs.mapInArrow(_codes, "code long, node long")
     nodes = sets.where(F.col("sketch").isNotNull()).groupBy("node").agg(
-        F.min("id").alias("id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+        F.min(F.struct("id", "text_hash")).alias("row"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     by_code = Window.partitionBy("code")
     met = (codes.withColumn("lowest", F.min("node").over(by_code)).withColumn("highest", F.max("node").over(by_code))
            .where("lowest < highest").select("code", "node").distinct())
@@ -215,9 +265,9 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
                .where(F.col("frequent") > F.floor(partner / 12) + 1).select("node"))
     crowded = written(crowded, "crowded-sets")
     wanted = near.select(F.col("u").alias("node")).unionByName(near.select(F.col("v").alias("node"))).unionByName(crowded)
-    ids = wanted.distinct().join(nodes.select("node", F.col("id").alias("wanted_id")), "node")
-    texts = written(docs.join(ids, F.col("id") == F.col("wanted_id")).dropDuplicates(["node"]).select("node", "text"),
-                    "candidate-texts")
+    ids = wanted.distinct().join(nodes.select("node", "n", "row"), "node")
+    same = (F.col("id") == F.col("row.id")) & (docs["text_hash"] == F.col("row.text_hash"))
+    texts = written(docs.join(ids, same).dropDuplicates(["node"]).select("node", "n", "text"), "candidate-texts")
 
     def text(s: str, key: str) -> DataFrame:
         return texts.select(F.col("node").alias(key), F.col("text").alias(f"{s}_text"))
@@ -225,35 +275,36 @@ def set_links(docs: DataFrame, sets: DataFrame) -> DataFrame:
     links = written(near.join(text("x", "u"), "u").join(text("y", "v"), "v").mapInArrow(_verified, "u long, v long"),
                     "set-links")
 
+    crowded = texts.join(crowded, "node", "left_semi")
     rest = crowded
     star = links.join(crowded, F.col("v") == F.col("node"), "left_semi").groupBy("u").count().orderBy(
         F.desc("count"), "u").first()
     if star:
         members = links.where(F.col("u") == star.u).select(F.col("v").alias("node"))
         rest = crowded.join(members, "node", "left_anti")
-    others = texts.join(crowded, "node", "left_semi")
-    found = links
-    for block in _blocks(texts.join(rest, "node", "left_semi")):
-        found = found.unionByName(written(others.mapInArrow(_against(block), "u long, v long"), "set-links"))
-    return found
+    if rest.isEmpty():
+        return links
+    return links.unionByName(written(crowded_links(crowded, rest), "set-links"))
 
 
 def linked_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The groups of documents that links connect, directly or through others.
 
     Returns one row per input row: the id, ``n_shingles`` (size of its set of
-    five-word shingles) and ``component_id``, the smallest id of its group. A
-    document without words, null texts included, is a group of its own. Rows
+    five-word shingles), ``component_id``, the smallest id of its group, and ``text_hash`` (64 bits of its text, which
+    tells rows with the same id apart). A document without words, null texts included, is a group of its own. Rows
     without an id are left out. Repeated rows each appear. An empty table
     gives an empty result.
     """
-    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    rows = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
+                                                    F.xxhash64(text_col).alias("text_hash"))
     id_type = docs.schema[id_col].dataType.simpleString()
-    sets = written(rows.mapInArrow(_describe, f"id {id_type}, n long, node long, sketch binary"), "shingle-sets")
+    sets = written(rows.mapInArrow(_describe, f"id {id_type}, text_hash long, n long, node long, sketch binary"), "shingle-sets")
     roots = components(set_links(rows, sets))
-    placed = (sets.select("id", "n", "node").join(roots, F.col("node") == F.col("u"), "left")
-              .select("id", "n", F.coalesce("root", "node").alias("root")))
+    placed = (sets.select("id", "text_hash", "n", "node").join(roots, F.col("node") == F.col("u"), "left")
+              .select("id", "text_hash", "n", F.coalesce("root", "node").alias("root")))
     groups = placed.where(F.col("root").isNotNull()).groupBy(F.col("root").alias("group")).agg(
         F.min("id").alias("smallest"))
     return placed.join(groups, F.col("root") == F.col("group"), "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+        F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"),
+        "text_hash")

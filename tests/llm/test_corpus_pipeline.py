@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
-from speechframes.llm.decontamination import find_leaks
+from speechframes.llm.decontamination import find_leaks, without_leaks
 from speechframes.llm.jaccard_join import linked_documents
 from speechframes.llm.text import written
 from speechframes.tables import read_table
@@ -24,3 +26,18 @@ def test_stages_take_effect(spark):
     assert linked_documents(docs).where("component_id != doc_id").count() == 0
     encoded = corpus_pipeline.encode(spark, docs, folder)
     assert encoded.count() == left[4] and encoded.where("n_tokens > 0 and size(ids) != n_tokens").count() == 0
+
+
+def test_copies_and_leaks_go_whatever_else_the_rows_hold(spark):
+    words = [f"w{i}" for i in range(40)]
+    rows = [(1, " ".join(words), "a"), (2, " ".join(words[1:]), "b"), (2, "a text of its own under the same id", "c"),
+            (3, None, "d"), (None, " ".join(words), "e"), (4, "", None), (4, "", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, copy_id string").withColumn(
+        "text_hash", F.lit(1)).withColumn("leaked_id", F.col("doc_id")).withColumn("row", F.lit(2))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(r.copy_id or "" for r in kept.collect()) == ["", "", "a", "c", "d", "e"]
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs.limit(0), "").count() == 0
+    items = spark.createDataFrame([(7, "its own under the same id")], "item_id long, text string")
+    clean = without_leaks(docs, items)
+    assert clean.columns == docs.columns and sorted(r.copy_id or "" for r in clean.collect()) == ["", "", "a", "d", "e"]

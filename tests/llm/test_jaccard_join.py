@@ -71,6 +71,29 @@ def test_crowded_codes_lose_no_link(spark, monkeypatch):
     assert got == expected(rows)
 
 
+def test_two_texts_under_one_id_are_both_compared(spark):
+    words = [f"w{i}" for i in range(40)]
+    texts = {1: [" ".join(words), "quite another text of some length that nobody else has"], 2: [" ".join(words[1:])],
+             3: ["quite another text of some length that nobody else has got"] * 2}
+    rows = [(i, t) for i, both in texts.items() for t in both]
+    for order in (rows, rows[::-1]):
+        got = jaccard_join.linked_documents(spark.createDataFrame(order, "doc_id long, text string").coalesce(1))
+        assert sorted((r.doc_id, r.component_id) for r in got.collect()) == [(1, 1), (1, 1), (2, 1), (3, 1), (3, 1)]
+
+
+def test_crowded_groups_give_few_links(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 4000)
+    monkeypatch.setattr(jaccard_join, "SLICE_SETS", 100)
+    texts = sorted(set(corpus(9, 1, 1, 0) + corpus(12, 2, 400, 4)))
+    rows = [(n, len(shingles(t)), t) for n, t in enumerate(texts) if shingles(t)]
+    sets = spark.createDataFrame(rows, "node long, n long, text string")
+    links = jaccard_join.crowded_links(sets, sets).collect()
+    group = {r.u: r.root for r in components(spark.createDataFrame(links, "u long, v long")).collect()}
+    want = expected([(n, t) for n, _, t in rows])
+    assert {n: group.get(n, n) for n, *_ in rows} == {n: root for n, (_, root) in want.items()}
+    assert len(links) < 8 * len(rows)
+
+
 def test_links_of_uneven_sets_within_a_template(spark):
     # Pairs of 12 and 10 shingles, seven of which all texts share; some pairs meet at the template's codes alone.
     rng = random.Random(9)
