@@ -31,9 +31,14 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are near copies of each other, keep the one with the smallest id."""
-    copies = linked_documents(docs).where("component_id != doc_id").select(F.col("doc_id").alias("copy_id"))
-    return docs.join(copies, docs["doc_id"] == F.col("copy_id"), "left_anti")
+    """Of documents that are near copies of each other, keep the one with the smallest id.
+
+    Rows are told apart by id and text: of two texts with one id, only a copy goes. Rows without an id stay.
+    """
+    copies = linked_documents(docs).where("component_id != doc_id").select("doc_id", "text_hash").distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"))
+    same = (F.col("row.doc_id") == copies["doc_id"]) & (F.xxhash64("row.text") == copies["text_hash"])
+    return rows.join(copies, same, "left_anti").select("row.*")
 
 
 def drop_leaked_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
