@@ -3,9 +3,12 @@
 Every run of three consecutive lines is hashed, and so are, from every
 sentence on and up to every sentence, the fewest whole sentences that hold 20
 words, for a line can be a whole paragraph of which only a part repeats. A run seen before, in the same
-document or in one with a smaller id, is a repeat; what a document's repeats
-cover is merged and cut out. Each line or sentence that goes still stands at
+document or in one with a smaller id, is a repeat, unless it overlaps the place where it stood first; what a
+document's repeats cover is merged and cut out. Each line or sentence that goes still stands at
 an earlier place, so none is lost from the corpus as a whole.
+
+Windows are computed once and written as narrow rows. Finding the first place of each and marking the later ones
+both read these.
 """
 
 from __future__ import annotations
@@ -13,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from speechframes.llm.text import WORD_SPACES, let, words
+from speechframes.llm.text import WORD_SPACES, let, words, written
 
 WINDOW_LINES = 3
 # Long enough that sentences which merely sound alike stay, short enough to fit into most passages of 50 words.
@@ -23,25 +26,29 @@ PASSAGE_WORDS = 20
 SENTENCE_START = r"""(?<=\n)|(?<=[.!?]["')”’»]?\s)"""
 
 
-def line_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                 size: int = WINDOW_LINES) -> DataFrame:
-    """All runs of ``size`` lines: id, pos and last (indexes of the first and the last line) and key
-    (128-bit hash of the lines).
+RUNS = "array<struct<in_lines:boolean,pos:int,last:int,key:bigint,check:bigint>>"
 
-    Runs of blank lines alone, and texts with fewer lines, have none.
-    """
-    lines = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"),
-                                                         F.split(text_col, "\n").alias("lines"))
-    runs = F.transform(F.sequence(F.lit(0), F.size("lines") - size),
-                       lambda i: F.array_join(F.slice("lines", i + 1, size), "\n"))
-    return (lines.where(F.size("lines") >= size).select("id", F.posexplode(runs).alias("pos", "run"))
-            .where(F.length(F.btrim("run", F.lit(" \t\n\r"))) > 0)
-            .select("id", "pos", (F.col("pos") + (size - 1)).alias("last"), F.unhex(F.md5("run")).alias("key")))
 
+def _window(in_lines: bool, pos: Column, last: Column, text: Column) -> Column:
+    """A window with 128 bits of hashes of its text."""
+    return F.struct(F.lit(in_lines).alias("in_lines"), pos.cast("int").alias("pos"), last.cast("int").alias("last"),
+                    F.xxhash64(text, F.lit(in_lines)).alias("key"), F.xxhash64(F.lit(in_lines), text).alias("check"))
+
+
+def line_windows(text: Column, size: int = WINDOW_LINES) -> Column:
+    """All runs of ``size`` lines of a text. Runs of blank lines alone, and texts with fewer lines, have none."""
+
+    def runs(lines: Column) -> Column:
+        starts = F.filter(F.sequence(F.lit(0), F.size(lines) - size), lambda i: F.exists(
+            F.slice(lines, i + 1, size), lambda x: F.length(F.btrim(x, F.lit(" \t\r"))) > 0))
+        return F.when(F.size(lines) >= size, F.transform(starts, lambda i: _window(
+            True, i, i + (size - 1), F.array_join(F.slice(lines, i + 1, size), "\n"))))
+
+    return let(F.split(text, "\n"), runs)
 
-def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                    size: int = PASSAGE_WORDS) -> DataFrame:
-    """From and up to every sentence, the fewest sentences that hold ``size`` words: id, pos, last, key as for lines.
+
+def passage_windows(text: Column, size: int = PASSAGE_WORDS) -> Column:
+    """From and up to every sentence of a text, the fewest sentences that hold ``size`` words.
 
     White space between sentences makes no difference.
     """
@@ -60,23 +67,31 @@ def passage_windows(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     def run(sentences: Column, ends: Column) -> Column:
         pos, last = F.shiftright(ends, 32).cast("int"), ends.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
-        text = F.array_join(F.slice(sentences, pos + 1, last - pos + 1), "\n")
-        return F.struct(pos.alias("pos"), last.alias("last"), F.unhex(F.md5(text)).alias("key"))
+        return _window(False, pos, last, F.array_join(F.slice(sentences, pos + 1, last - pos + 1), "\n"))
+
+    return let(F.transform(F.split(text, SENTENCE_START), lambda s: F.btrim(s, F.lit(WORD_SPACES))), runs)
+
 
-    sentences = F.transform(F.split(text_col, SENTENCE_START), lambda s: F.btrim(s, F.lit(WORD_SPACES)))
-    return docs.where(F.col(id_col).isNotNull()).select(
-        F.col(id_col).alias("id"), F.inline(let(sentences, runs)))
+def repeats(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
+    """Documents with repeated windows: id, text_hash, and the indexes of ``lines`` and ``sentences`` that they cover.
+
+    ``docs`` has id, text_hash and text.
+    """
+    none = F.array().cast(RUNS)
+    both = F.concat(F.coalesce(line_windows(F.col("text"), size), none), F.coalesce(passage_windows(F.col("text")), none))
+    windows = written(docs.where(F.col("id").isNotNull()).select("id", "text_hash", F.inline(both)), "passage-windows")
+    place = F.struct("id", "text_hash", "pos", "last")
+    first = (windows.groupBy(F.col("key").alias("k"), F.col("check").alias("c"))
+             .agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final"))
+    same_text = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
+    later = (windows.join(first, (F.col("key") == F.col("k")) & (F.col("check") == F.col("c")))
+             .where(~same_text | (F.col("pos") > F.col("first.last"))))
 
+    def covered(of_lines: bool) -> Column:
+        runs = F.collect_set(F.when(F.col("in_lines") == of_lines, F.struct("pos", "last")))
+        return F.array_distinct(F.flatten(F.transform(runs, lambda r: F.sequence(r["pos"], r["last"]))))
 
-def repeats(windows: DataFrame) -> DataFrame:
-    """Documents with repeated windows: id and ``covered``, the distinct indexes that the repeats cover."""
-    first = (windows.groupBy(F.col("key").alias("first_key"))
-             .agg(F.min(F.struct("id", "pos")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
-    later = (windows.join(first, F.col("key") == F.col("first_key"))
-             .where(F.struct("id", "pos") != F.col("first")).select("id", "pos", "last"))
-    return (later.groupBy("id").agg(F.collect_set(F.struct("pos", "last")).alias("runs"))
-            .select("id", F.array_distinct(F.flatten(F.transform(
-                "runs", lambda r: F.sequence(r["pos"], r["last"])))).alias("covered")))
+    return later.groupBy("id", "text_hash").agg(covered(True).alias("lines"), covered(False).alias("sentences"))
 
 
 def _without(text: Column, covered: Column) -> Column:
@@ -104,29 +119,29 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     With ``removed_col``, also the number of lines that lost text in each. A
     copy of an earlier document ends up with an empty text, unless it is
     shorter than every window. A null text stays null, and a row without an
-    id stays as it is. Rows repeated with the same id count as one document.
-    An empty table gives an empty result.
+    id stays as it is. Rows with the same id are told apart by their texts; equal ones count as one
+    document. An empty table gives an empty result.
     """
-    packed = docs.select(F.struct("*").alias("doc"))
-    for name, windows in (("lines", line_windows(docs, id_col, text_col, size)),
-                          ("sentences", passage_windows(docs, id_col, text_col))):
-        covered = repeats(windows).select(F.struct("id", "covered").alias(name))
-        packed = packed.join(covered.hint("shuffle_hash"), F.col("doc")[id_col] == F.col(name)["id"], "left")
+    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("of_text"))
+    known = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    found = repeats(known, size)
+    same = (F.col("doc")[id_col] == F.col("id")) & (F.col("of_text") == F.col("text_hash"))
+    packed = packed.join(found.hint("shuffle_hash"), same, "left")
     text = F.col("doc")[text_col]
-    none = F.array().cast("array<int>")
 
     def cut(before: Column, after: Column) -> Column:
         """The lines that stay, and how many lost text."""
-        kept = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), F.coalesce("lines.covered", none))
+        kept = F.array_except(F.sequence(F.lit(0), F.size(before) - 1), F.col("lines"))
         whole = F.filter(kept, lambda i: F.get(before, i) == F.get(after, i))
         left = F.filter(kept, lambda i: _blank(F.get(before, i)) | ~_blank(F.get(after, i)))
         return F.struct(F.array_join(F.transform(left, lambda i: F.get(after, i)), "\n").alias("text"),
                         (F.size(before) - F.size(whole)).alias("removed"))
 
-    after = F.when(F.col("sentences").isNull(), text).otherwise(_without(text, F.col("sentences.covered")))
-    result = F.when(F.col("lines").isNotNull() | F.col("sentences").isNotNull(), let(
+    after = F.when(F.size("sentences") == 0, text).otherwise(_without(text, F.col("sentences")))
+    result = F.when(F.col("lines").isNotNull(), let(
         F.split(text, "\n"), lambda b: let(F.split(after, "\n"), lambda a: cut(b, a))))
-    cleaned = packed.select("doc", F.coalesce(result, F.struct(text.alias("text"), F.lit(0).alias("removed"))).alias("left"))
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("removed"))
+    cleaned = packed.select("doc", F.coalesce(result, unchanged).alias("left"))
     out = [F.col("left.text").alias(c) if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]
     if removed_col:
         out.append(F.col("left.removed").alias(removed_col))

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import random
+import re
 
-from speechframes.llm.line_dedup import remove_repeated_lines
+from pyspark.sql import functions as F
+
+from speechframes.llm.line_dedup import remove_repeated_lines, repeats
 
 
 def expected(rows):
-    seen, out = set(), {}
+    seen, out = {}, {}
     for i, text in sorted(rows):
         lines = text.split("\n")
         covered = set()
@@ -16,9 +19,9 @@ def expected(rows):
             run = tuple(lines[p:p + 3])
             if not "".join(run).strip():
                 continue
-            if run in seen:
+            first = seen.setdefault(run, (i, p))
+            if first[0] != i or first[1] + 2 < p:  # a run that overlaps its first place stays
                 covered |= {p, p + 1, p + 2}
-            seen.add(run)
         out[i] = "\n".join(x for p, x in enumerate(lines) if p not in covered)
     return out
 
@@ -62,3 +65,45 @@ def test_nulls_and_empty_tables(spark):
     got = remove_repeated_lines(spark.createDataFrame(rows, schema)).collect()
     assert sorted(map(str, got)) == sorted(map(str, spark.createDataFrame(rows, schema).collect()))
     assert remove_repeated_lines(spark.createDataFrame([], schema)).count() == 0
+
+
+def test_rows_with_one_id_are_told_apart(spark):
+    words = "one two three four five six"
+    rows = [(1, words.replace(" ", "\n")), (2, "x\n" + words.replace(" ", "\n")), (2, "one\ntwo\nthree\nfour"),
+            (2, "stands\nnowhere\nelse\nat all"), (3, "stay\nas\nyou are"), (3, "stay\nas\nyou are")]
+    for order in (rows, rows[::-1]):
+        docs = spark.createDataFrame(order, "id long, text string").withColumns(
+            {"text_hash": F.lit("a"), "lines": F.lit("b"), "doc": F.lit("c")})
+        got = remove_repeated_lines(docs, "id")
+        assert got.columns == docs.columns
+        assert sorted((r.id, r.text) for r in got.collect()) == sorted(
+            [(1, rows[0][1]), (2, "x"), (2, ""), rows[3], rows[4], rows[5]])
+
+
+def test_sentence_windows_equal_a_plain_search(spark):
+    # Made-up texts of repeated sentences of many lengths, blank ones included.
+    rng = random.Random(8)
+    pool = [" ".join(rng.choice("abcdefgh") * rng.randrange(1, 9) for _ in range(n)) + "." for n in
+            (1, 2, 3, 5, 8, 13, 19, 20, 21, 30)]
+    rows = [(i, "".join(rng.choice(pool) + rng.choice([" ", "  ", "\n", "\n\n"]) for _ in range(rng.randrange(9))))
+            for i in range(120)]
+    seen, want = {}, {}
+    for i, text in rows:
+        parts = [p for p in re.split(r"(?<=\n)|(?<=[.]\s)", text)]
+        counts, covered = [len(p.split()) for p in parts], set()
+        runs = set()
+        for k in range(len(parts)):
+            ends = [j for j in range(k, len(parts)) if sum(counts[k:j + 1]) >= 20]
+            if counts[k] and ends:
+                runs.add((k, ends[0]))
+            starts = [j for j in range(k + 1) if sum(counts[j:k + 1]) >= 20]
+            if counts[k] and starts:
+                runs.add((starts[-1], k))
+        for a, b in sorted(runs):
+            first = seen.setdefault("\n".join(p.strip() for p in parts[a:b + 1]), (i, b))
+            if first[0] != i or first[1] < a:
+                covered |= set(range(a, b + 1))
+        want[i] = covered
+    docs = spark.createDataFrame(rows, "id long, text string").withColumn("text_hash", F.xxhash64("text"))
+    got = {r.id: set(r.sentences) for r in repeats(docs).collect()}
+    assert {i: got.get(i, set()) for i, _ in rows} == want and sum(map(bool, want.values())) > 50
