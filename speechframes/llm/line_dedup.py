@@ -75,14 +75,15 @@ def passage_windows(text: Column, size: int = PASSAGE_WORDS) -> Column:
 def repeats(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """Documents with repeated windows: id, text_hash, and the indexes of ``lines`` and ``sentences`` that they cover.
 
-    ``docs`` has id, text_hash and text.
+    ``docs`` has id, text and text_hash, a short hash that tells rows with the same id apart.
     """
     none = F.array().cast(RUNS)
-    both = F.concat(F.coalesce(line_windows(F.col("text"), size), none), F.coalesce(passage_windows(F.col("text")), none))
+    text = F.col("text")
+    both = F.concat(F.coalesce(line_windows(text, size), none), F.coalesce(passage_windows(text), none))
     windows = written(docs.where(F.col("id").isNotNull()).select("id", "text_hash", F.inline(both)), "passage-windows")
     place = F.struct("id", "text_hash", "pos", "last")
     first = (windows.groupBy(F.col("key").alias("k"), F.col("check").alias("c"))
-             .agg(F.min(place).alias("first"), F.max(place).alias("final")).where("first != final"))
+             .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
     same_text = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
     later = (windows.join(first, (F.col("key") == F.col("k")) & (F.col("check") == F.col("c")))
              .where(~same_text | (F.col("pos") > F.col("first.last"))))
@@ -122,8 +123,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     id stays as it is. Rows with the same id are told apart by their texts; equal ones count as one
     document. An empty table gives an empty result.
     """
-    packed = docs.select(F.struct("*").alias("doc"), F.xxhash64(text_col).alias("of_text"))
-    known = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_hash"), F.col(text_col).alias("text"))
+    packed = docs.select(F.struct("*").alias("doc"), F.hash(text_col).alias("of_text"))
+    known = docs.select(F.col(id_col).alias("id"), F.hash(text_col).alias("text_hash"), F.col(text_col).alias("text"))
     found = repeats(known, size)
     same = (F.col("doc")[id_col] == F.col("id")) & (F.col("of_text") == F.col("text_hash"))
     packed = packed.join(found.hint("shuffle_hash"), same, "left")
