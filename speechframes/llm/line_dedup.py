@@ -7,16 +7,16 @@ document or in one with a smaller id, is a repeat, unless it overlaps the place
 document's repeats cover is merged and cut out. Each line or sentence that goes still stands at
 an earlier place, so none is lost from the corpus as a whole.
 
-Windows are computed once and written as narrow rows. Finding the first place of each and marking the later ones
-both read these.
+Windows are computed once and meet in the order of their places, so that the first place of each is known when the
+later ones come; no group of equal windows is held in memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechframes.llm.text import WORD_SPACES, let, words, written
+from speechframes.llm.text import WORD_SPACES, let, words
 
 WINDOW_LINES = 3
 # Long enough that sentences which merely sound alike stay, short enough to fit into most passages of 50 words.
@@ -80,13 +80,12 @@ def repeats(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     none = F.array().cast(RUNS)
     text = F.col("text")
     both = F.concat(F.coalesce(line_windows(text, size), none), F.coalesce(passage_windows(text), none))
-    windows = written(docs.where(F.col("id").isNotNull()).select("id", "text_hash", F.inline(both)), "passage-windows")
-    place = F.struct("id", "text_hash", "pos", "last")
-    first = (windows.groupBy(F.col("key").alias("k"), F.col("check").alias("c"))
-             .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1"))
+    windows = docs.where(F.col("id").isNotNull()).select("id", "text_hash", F.inline(both))
+    places = Window.partitionBy("key", "check").orderBy("id", "text_hash", "pos", "last").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    seen = windows.withColumn("first", F.first(F.struct("id", "text_hash", "last")).over(places))
     same_text = (F.col("id") == F.col("first.id")) & (F.col("text_hash") == F.col("first.text_hash"))
-    later = (windows.join(first, (F.col("key") == F.col("k")) & (F.col("check") == F.col("c")))
-             .where(~same_text | (F.col("pos") > F.col("first.last"))))
+    later = seen.where(~same_text | (F.col("pos") > F.col("first.last")))
 
     def covered(of_lines: bool) -> Column:
         runs = F.collect_set(F.when(F.col("in_lines") == of_lines, F.struct("pos", "last")))
