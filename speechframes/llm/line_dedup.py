@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from speechframes.llm.text import WORD_SPACES, let, words
+from speechframes.llm.text import WORD_SPACES, WORD_SPACES_PATTERN, let
 
 WINDOW_LINES = 3
 # Long enough that sentences which merely sound alike stay, short enough to fit into most passages of 50 words.
@@ -24,11 +24,23 @@ PASSAGE_WORDS = 20
 
 # Where sentences begin: on a new line, or after a full stop, question or exclamation mark and white space.
 SENTENCE_START = r"""(?<=\n)|(?<=[.!?]["')”’»]?\s)"""
+SENTENCE_END = r"""\n|[.!?]["')”’»]?\s"""
+MARK = "\x01"
 
 
 RUNS = "array<struct<in_lines:boolean,pos:int,last:int,key:bigint,check:bigint>>"
 
 
+def sentences_of(text: Column) -> Column:
+    """The sentences of a text, white space included: together they are the text.
+
+    Marking where they end and dividing there is much faster than looking back from every character, which is left
+    for texts that hold the mark.
+    """
+    marked = F.split(F.regexp_replace(text, SENTENCE_END, f"$0{MARK}"), MARK)
+    return F.when(F.contains(text, F.lit(MARK)), F.split(text, SENTENCE_START)).otherwise(marked)
+
+
 def _window(in_lines: bool, pos: Column, last: Column, text: Column) -> Column:
     """A window with 128 bits of hashes of its text."""
     return F.struct(F.lit(in_lines).alias("in_lines"), pos.cast("int").alias("pos"), last.cast("int").alias("last"),
@@ -55,7 +67,8 @@ def passage_windows(text: Column, size: int = PASSAGE_WORDS) -> Column:
 
     def runs(sentences: Column) -> Column:
         # The index of the sentence that each word belongs to.
-        owners = F.flatten(F.transform(sentences, lambda s, i: F.array_repeat(i.cast("long"), F.size(words(s)))))
+        owners = F.flatten(F.transform(sentences, lambda s, i: F.array_repeat(
+            i.cast("long"), F.when(s == "", 0).otherwise(F.size(F.split(s, WORD_SPACES_PATTERN))))))
         return let(owners, lambda of: F.when(F.size(of) >= size, F.transform(F.array_distinct(F.transform(
             F.filter(F.sequence(F.lit(0), F.size(of) - size), lambda w: at_border(of, w)),
             lambda w: F.shiftleft(F.get(of, w), 32) + F.get(of, w + (size - 1)))), lambda r: run(sentences, r))))
@@ -69,7 +82,7 @@ def passage_windows(text: Column, size: int = PASSAGE_WORDS) -> Column:
         pos, last = F.shiftright(ends, 32).cast("int"), ends.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
         return _window(False, pos, last, F.array_join(F.slice(sentences, pos + 1, last - pos + 1), "\n"))
 
-    return let(F.transform(F.split(text, SENTENCE_START), lambda s: F.btrim(s, F.lit(WORD_SPACES))), runs)
+    return let(F.transform(sentences_of(text), lambda s: F.btrim(s, F.lit(WORD_SPACES))), runs)
 
 
 def repeats(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
@@ -105,7 +118,7 @@ def _without(text: Column, covered: Column) -> Column:
             F.transform(breaks, lambda i: F.struct(i.alias("i"), F.lit("\n").alias("part")))))
         return F.array_join(parts["part"], "")
 
-    return let(F.split(text, SENTENCE_START), left)
+    return let(sentences_of(text), left)
 
 
 def _blank(line: Column) -> Column:

@@ -7,7 +7,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from speechframes.llm.line_dedup import remove_repeated_lines, repeats
+from speechframes.llm.line_dedup import SENTENCE_START, remove_repeated_lines, repeats, sentences_of
 
 
 def expected(rows):
@@ -107,3 +107,15 @@ def test_sentence_windows_equal_a_plain_search(spark):
     docs = spark.createDataFrame(rows, "id long, text string").withColumn("text_hash", F.xxhash64("text"))
     got = {r.id: set(r.sentences) for r in repeats(docs).collect()}
     assert {i: got.get(i, set()) for i, _ in rows} == want and sum(map(bool, want.values())) > 50
+
+
+def test_sentences_are_the_text_and_found_alike_with_the_mark(spark):
+    rng = random.Random(2)
+    texts = ["".join(rng.choice(["a", "b c", ".", "!", "?", '"', "”", ")", " ", "\n", "\t", "\r\n"])
+                     for _ in range(rng.randrange(25))) for _ in range(2000)]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    for r in df.select("text", sentences_of(F.col("text")).alias("fast"),
+                       F.split("text", SENTENCE_START).alias("plain")).collect():
+        assert r.fast == r.plain and "".join(r.fast) == r.text
+    marked = df.select(sentences_of(F.concat("text", F.lit("\x01. x"))).alias("s"), "text").collect()
+    assert all("".join(r.s) == r.text + "\x01. x" for r in marked)
