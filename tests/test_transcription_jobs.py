@@ -9,9 +9,10 @@ import tempfile
 import numpy as np
 import pyspark.cloudpickle as cloudpickle
 import pytest
+from pyspark.sql import Row
 
 from speechframes.plans.transcription import file_transcription
-from speechframes.sinks.outputs import deliver_once, deliveries_in_doubt, upsert_by_recording
+from speechframes.sinks.outputs import deliver_once, deliver_rows, deliveries_in_doubt, upsert_by_recording
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers can't import this module
 
@@ -75,6 +76,44 @@ def test_no_key_is_delivered_twice_when_a_task_dies(spark):
     assert [r.utterance_idx for r in deliveries_in_doubt(spark, f"file:{base}/ledger").collect()] == [7]
 
 
+def test_ledger_has_a_file_for_each_group_of_calls_and_knows_null_keys(spark):
+    base = tempfile.mkdtemp(prefix="sf-deliver-")
+    seg = spark.range(3000).selectExpr("if(id % 2 = 0, null, 'r') as recording_id", "id as utterance_idx",
+                                       "0 as segment_idx", "'said' as text")
+
+    def record(row: dict) -> None:
+        with open(f"{base}/calls-{os.getpid()}", "a", encoding="utf-8") as out:
+            out.write(f"{row['utterance_idx']}\n")
+
+    for _ in range(2):
+        deliver_once(seg, record, f"file:{base}/ledger")
+    calls = [int(line) for name in os.listdir(base) if name.startswith("calls-") for line in open(f"{base}/{name}")]
+    assert sorted(calls) == list(range(3000))
+    notes = [name for _, _, names in os.walk(f"{base}/ledger") for name in names if name.endswith(".json")]
+    assert len(notes) <= 2 * 4 * 2  # four tasks with up to two groups each
+    assert deliveries_in_doubt(spark, f"file:{base}/ledger").count() == 0
+
+
+def test_second_attempt_skips_what_a_lost_executor_claimed(spark):
+    ledger = tempfile.mkdtemp(prefix="sf-ledger-")
+    rows = [Row(recording_id="r", utterance_idx=u, segment_idx=0) for u in range(10)]
+    key, calls = ["recording_id", "utterance_idx", "segment_idx"], []
+
+    def record(row: dict) -> None:
+        calls.append(row["utterance_idx"])
+        if calls == [0, 1, 2, 3, 4]:
+            raise RuntimeError("the executor is lost")
+
+    with pytest.raises(RuntimeError, match="is lost"):
+        deliver_rows(rows, record, ledger, "run/0", key, 4)
+    # a lost executor leaves no note of what became of the group it was at
+    settled = {name: os.path.getmtime(f"{ledger}/settled/run/0/{name}") for name in os.listdir(f"{ledger}/settled/run/0")}
+    os.unlink(f"{ledger}/settled/run/0/{max(settled, key=settled.get)}")
+    deliver_rows(rows[::-1], record, ledger, "run/0", key, 4)
+    assert calls == [0, 1, 2, 3, 4, 9, 8]
+    assert sorted(r.utterance_idx for r in deliveries_in_doubt(spark, ledger).collect()) == [4, 5, 6, 7]
+
+
 def test_recording_without_segments_any_more_loses_its_old_ones(spark):
     old = spark.createDataFrame([("a", 0, 0, "old"), ("b", 0, 0, "old"), ("c", 0, 0, "old")], SEGMENTS)
     new = spark.createDataFrame([("a", 0, 0, "new")], SEGMENTS)
