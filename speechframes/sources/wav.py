@@ -1,8 +1,8 @@
 """Uploaded audio files: suffix routing, WAV header parsing and PCM decoding.
 
 Input rows look like a ``binaryFile`` scan: path, modification_time, length,
-content. Headers are parsed by a small Arrow-batched function that sees the
-first bytes of each file, and the rest only where a chunk lies further on. Frames and blocks are cut out of the binary
+content. The JVM follows a file's chunks from head to head, and a small
+Arrow-batched function parses the few bytes that tell the layout. Frames and blocks are cut out of the binary
 column by the JVM (``substring``), and only each frame's bytes are handed to
 numpy for decoding, a batch at a time.
 """
@@ -13,15 +13,17 @@ import struct
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
 from speechframes.functions.audio import frame_size, idiv
 
-# Header bytes examined first. Where they lack the 'fmt ' or the 'data' chunk, the whole file is searched.
-HEADER_PREFIX_BYTES = 1 << 16
+# Chunks followed first. Where they lack the 'fmt ' or the 'data' chunk, all others are followed too.
+FIRST_CHUNKS = 16
 BLOCK_SAMPLES = 1024
 UNKNOWN_SIZE = 2**32 - 1
 
@@ -97,8 +99,12 @@ def parse_wav_header(prefix: bytes | None, length: int) -> tuple:
 
 
 @pandas_udf(HEADER_SCHEMA)
-def wav_header(prefix: pd.Series, length: pd.Series) -> pd.DataFrame:
-    rows = [parse_wav_header(p, n) for p, n in zip(prefix, length)]
+def wav_header(head: pd.Series, length: pd.Series, data_at: pd.Series) -> pd.DataFrame:
+    """Header fields from the heads of a file's chunks, the 'data' chunk's last; its samples begin at ``data_at``."""
+    rows = []
+    for h, n, at in zip(head, length, data_at):
+        fields = parse_wav_header(h, 0 if h is None else int(n) - int(at) + len(h))
+        rows.append((*fields[:4], int(at), *fields[5:]) if fields[0] else fields)
     return pd.DataFrame(rows, columns=[n for n, _ in HEADER_FIELDS])
 
 
@@ -119,30 +125,73 @@ def decode_pcm(raw: bytes, width: int) -> np.ndarray:
     raise ValueError(f"unsupported sample width {width}")
 
 
+def _decoded(raw: pa.Array, width: pa.Array, dtype: type) -> pa.Array:
+    """The samples of each piece, as integers or as floats in [-1, 1), written into one array for the whole batch."""
+    widths = width.to_numpy(zero_copy_only=False).astype(int)
+    ends = np.cumsum(pc.binary_length(raw).to_numpy(zero_copy_only=False).astype(np.int64) // widths)
+    values = np.empty(int(ends[-1]) if len(ends) else 0, dtype)
+    begin = 0
+    for piece, w, end in zip(raw, widths, ends):
+        samples = decode_pcm(piece.as_py(), w)
+        values[begin:end] = samples if dtype is np.int32 else samples / float(1 << (8 * w - 1))
+        begin = end
+    return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values)
+
+
 @pandas_udf(T.ArrayType(T.IntegerType()))
 def pcm_to_ints(raw: pd.Series, width: pd.Series) -> pd.Series:
     return pd.Series([decode_pcm(r, int(w)) for r, w in zip(raw, width)])
 
 
-@pandas_udf(T.ArrayType(T.FloatType()))
-def pcm_to_floats(raw: pd.Series, width: pd.Series) -> pd.Series:
-    out = []
-    for r, w in zip(raw, width):
-        w = int(w)
-        out.append((decode_pcm(r, w).astype(np.float64) / float(1 << (8 * w - 1))).astype(np.float32))
-    return pd.Series(out)
+@arrow_udf(T.ArrayType(T.FloatType()))
+def pcm_to_floats(raw: pa.Array, width: pa.Array) -> pa.Array:
+    return _decoded(raw, width, np.float32)
+
+
+def _follow_chunks(content: Column, state: Column, most: Column) -> Column:
+    """Go on from ``state`` (place, 'fmt ' chunk, place of the samples) over at most so many chunks.
+
+    The end is reached once both chunks are found, or the 'fmt ' chunk is found too short.
+    """
+    n = F.length(content).cast("long")
+
+    def step(s: Column, _: Column) -> Column:
+        at = s["at"]
+        kind = F.substr(content, (at + 1).cast("int"), F.lit(4))
+        size_bytes = [F.substr(content, (at + k).cast("int"), F.lit(1)) for k in (8, 7, 6, 5)]
+        size = F.conv(F.hex(F.concat(*size_bytes)), 16, 10).cast("long")
+        is_fmt, too_short = kind == F.lit(b"fmt "), (size < 16) | (at + 24 > n)
+        fmt = F.concat(F.lit(b"fmt \x10\0\0\0"), F.substr(content, (at + 9).cast("int"), F.lit(16)))
+        return F.when(_unfinished(content, s), F.struct(
+            F.when(is_fmt & too_short, n).otherwise(at + 8 + size + size % 2).alias("at"),
+            F.when(is_fmt, F.when(too_short, F.lit(b"")).otherwise(fmt)).otherwise(s["fmt"]).alias("fmt"),
+            F.when(kind == F.lit(b"data"), at + 8).otherwise(s["data_at"]).alias("data_at"),
+            F.when(kind == F.lit(b"data"), F.substr(content, (at + 1).cast("int"), F.lit(8)))
+            .otherwise(s["data"]).alias("data"))).otherwise(s)
+
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), most), state, step)
+
+
+def _unfinished(content: Column, state: Column) -> Column:
+    return (state["at"] + 8 <= F.length(content)) & (state["fmt"].isNull() | state["data"].isNull())
 
 
-def with_header(files: DataFrame, prefix_bytes: int = HEADER_PREFIX_BYTES) -> DataFrame:
+def with_header(files: DataFrame) -> DataFrame:
     """Add a ``hdr`` struct (see HEADER_SCHEMA) for files with a '.wav' suffix and some bytes."""
     wav = F.col("path").endswith(".wav") & (F.col("length") > 0)
-    short = wav_header(F.substring(F.col("content"), 1, int(prefix_bytes)), F.col("length"))
-    tried = files.withColumn("_short", short)
-    found = F.col("_short.readable")
-    rest = F.when(wav & ~found & (F.col("length") > int(prefix_bytes)), F.col("content"))
-    return (tried.withColumn("_whole", wav_header(rest, F.col("length")))
-            .withColumn("hdr", F.when(wav, F.when(found, F.col("_short")).otherwise(F.col("_whole"))))
-            .drop("_short", "_whole"))
+    content = F.col("content")
+    riff = (F.substring(content, 1, 4) == F.lit(b"RIFF")) & (F.substring(content, 9, 4) == F.lit(b"WAVE"))
+    start = F.lit(None).cast("struct<at:bigint,fmt:binary,data_at:bigint,data:binary>")
+    start = F.struct(F.lit(12).cast("long").alias("at"), start["fmt"].alias("fmt"), start["data_at"].alias("data_at"),
+                     start["data"].alias("data"))
+    first = F.when(wav & riff, _follow_chunks(content, start, F.lit(FIRST_CHUNKS).cast("long")))
+    # A chunk has 8 bytes at least.
+    every = _follow_chunks(content, F.col("_chunks"), idiv(F.length(content).cast("long"), F.lit(8).cast("long")) + 1)
+    found = (files.withColumn("_chunks", first)
+             .withColumn("_chunks", F.when(_unfinished(content, F.col("_chunks")), every).otherwise(F.col("_chunks"))))
+    head = F.concat(F.substring(content, 1, 12), F.col("_chunks.fmt"), F.col("_chunks.data"))
+    parsed = wav_header(head, F.coalesce("length", F.lit(0)), F.coalesce("_chunks.data_at", F.lit(0)))
+    return found.withColumn("_hdr", parsed).withColumn("hdr", F.when(wav, F.col("_hdr"))).drop("_chunks", "_hdr")
 
 
 def rejection_reason(path: str = "path", length: str = "length", readable: str = "hdr.readable") -> Column:

@@ -174,6 +174,29 @@ def test_chunks_are_found_wherever_they_lie(spark):
                    "plain.wav": (True, 600)}
 
 
+def test_only_chunk_heads_leave_the_jvm(spark, monkeypatch):
+    """Odd orders and sizes of chunks, made up for the test, are read as by the parser of whole files."""
+    from speechframes.sources import wav
+
+    def chunk(name, body, size=None):
+        return name + struct.pack("<I", len(body) if size is None else size) + body + b"\0" * (len(body) % 2)
+
+    fmt, other = (chunk(b"fmt ", struct.pack("<HHIIHH", 1, 1, rate, 2 * rate, 2, 16) + b"\0\0") for rate in (16000, 8000))
+    data, many = chunk(b"data", b"\1\0" * 90), chunk(b"note", b"abc") * 40
+    bodies = [fmt + data, many + fmt + many + data + many, data + many + fmt, fmt + other + data, data + data[:50] + fmt,
+              chunk(b"fmt ", b"short") + fmt + data, data + fmt[:20], fmt + chunk(b"data", b"\1\0" * 9, 2**32 - 1), many, b"",
+              fmt + chunk(b"junk", b"", 2**32 - 1) + data, fmt + b"data"]
+    contents = [b"RIFF\0\0\0\0WAVE" + b for b in bodies] + [b"RIFX\0\0\0\0WAVE" + fmt + data, b"RIFF"]
+    rows = [(f"{i}.wav", None, len(c), c) for i, c in enumerate(contents)]
+    seen = []
+    monkeypatch.setattr(wav, "wav_header", lambda head, length, at: seen.append(head) or F.length(head))
+    df = spark.createDataFrame(rows, AUDIO_FILE_SCHEMA)
+    assert all((r.hdr or 0) <= 44 for r in wav.with_header(df).collect()) and seen
+    monkeypatch.undo()
+    got = {r.path: tuple(r.hdr) for r in wav.with_header(df).collect()}
+    assert got == {f"{i}.wav": parse_wav_header(c, len(c)) for i, c in enumerate(contents)}
+
+
 @pytest.mark.parametrize("tables", ["sf0.01", "odd"])
 def test_blocks_and_daily_volume_match_stdlib_reader(spark, tables):
     folder = table_dir(tables)
