@@ -138,9 +138,9 @@ def _decoded(raw: pa.Array, width: pa.Array, dtype: type) -> pa.Array:
     return pa.ListArray.from_arrays(np.concatenate([[0], ends]).astype(np.int32), values)
 
 
-@pandas_udf(T.ArrayType(T.IntegerType()))
-def pcm_to_ints(raw: pd.Series, width: pd.Series) -> pd.Series:
-    return pd.Series([decode_pcm(r, int(w)) for r, w in zip(raw, width)])
+@arrow_udf(T.ArrayType(T.IntegerType()))
+def pcm_to_ints(raw: pa.Array, width: pa.Array) -> pa.Array:
+    return _decoded(raw, width, np.int32)
 
 
 @arrow_udf(T.ArrayType(T.FloatType()))
