@@ -20,20 +20,36 @@ WORD = r"[\p{L}\p{M}\p{Nd}]+"
 def word_edits(said: Sequence, heard: Sequence) -> int:
     """The fewest words to insert, delete or replace to turn ``heard`` into ``said``.
 
-    One row of distances is kept per word said. Deletions run along the row:
-    each costs one more than the distance to its left, hence the running
-    minimum of distance less position.
+    Distances along ``said`` differ by one at most from each word to the next,
+    so two whole numbers hold a row of them: a bit for each word where the
+    distance rises, and one where it falls (Myers, "A Fast Bit-Vector
+    Algorithm for Approximate String Matching", 1999). A word heard takes a few
+    operations on them, however many words were said.
     """
-    codes: dict = {}
-    said_codes, heard_codes = (np.array([codes.setdefault(w, len(codes)) for w in ws], np.int64) for ws in (said, heard))
-    position = np.arange(len(heard_codes) + 1)
-    row = position.copy()
-    for n, word in enumerate(said_codes, 1):
-        following = row + 1
-        following[0] = n
-        np.minimum(following[1:], row[:-1] + (heard_codes != word), out=following[1:])
-        row = np.minimum.accumulate(following - position) + position
-    return int(row[-1])
+    if not len(said):
+        return len(heard)
+    places: dict = {}
+    for n, word in enumerate(said):
+        places.setdefault(word, []).append(n)
+    bits = {word: _with_bits(at) for word, at in places.items()}
+    every, last, edits = (1 << len(said)) - 1, 1 << (len(said) - 1), len(said)
+    rises, falls = every, 0
+    for word in heard:
+        same = bits.get(word, 0)
+        level = same | falls
+        across = (((same & rises) + rises) ^ rises) | same
+        more, fewer = falls | (every & ~(across | rises)), rises & across
+        edits += bool(more & last) - bool(fewer & last)
+        more, fewer = more << 1 | 1, fewer << 1
+        rises, falls = (fewer | ~(level | more)) & every, more & level & every
+    return edits
+
+
+def _with_bits(places: Sequence[int]) -> int:
+    """The whole number with these bits, given in rising order."""
+    flags = np.zeros(places[-1] + 1, bool)
+    flags[places] = True
+    return int.from_bytes(np.packbits(flags, bitorder="little").tobytes(), "little")
 
 
 @pandas_udf(T.LongType())

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 
 from speechframes.operators.word_errors import word_edits, word_error_rates
 
@@ -23,6 +24,17 @@ def test_edits_equal_plain_distance():
         assert word_edits(a, b) == plain_distance(a, b)
 
 
+def test_long_texts_are_compared_in_seconds():
+    rnd = random.Random(4)
+    said = [rnd.randrange(3000) for _ in range(40_000)]
+    heard = [w for i, w in enumerate(said) if i % 7]
+    begin = time.process_time()
+    assert word_edits(said, heard) == word_edits(heard, said) == len(said) - len(heard)
+    assert time.process_time() - begin < 5
+    a, b = rnd.choices("abcd", k=400), rnd.choices("abcde", k=300)
+    assert word_edits(a, b) == plain_distance(a, b)
+
+
 def test_rates_and_total(spark):
     rows = [(1, "Good morning, café!", "good  MORNING café"), (2, "one two three four", "one um four"),
             (3, "", "noise"), (4, None, None), (5, "call 911", None)]
