@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from speechframes.functions.audio import idiv
-from speechframes.operators.transcribe import to_mono
+from speechframes.operators.transcribe import in_pieces, to_mono, whole_utterances
 from speechframes.session import written_once
 
 REC = "recording_id"
@@ -39,12 +39,11 @@ def voice_vectors(utterances: DataFrame, voice_model: VoiceModel) -> DataFrame:
     """The unit voice vector of each utterance row (sample_rate, channels and samples)."""
     def embed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         model = voice_model()
-        for batch in batches:
-            vectors = [unit(model(to_mono(s, int(c)), int(r)))
-                       for s, c, r in zip(batch["samples"], batch["channels"], batch["sample_rate"])]
-            yield pd.DataFrame({REC: batch[REC], UTT: batch[UTT], "voice": vectors})
+        for row, samples in whole_utterances(batches):
+            voice = unit(model(to_mono(samples, int(row.channels)), int(row.sample_rate)))
+            yield pd.DataFrame({REC: [row.recording_id], UTT: [row.utterance_idx], "voice": [voice]})
 
-    return (utterances.select(REC, UTT, "sample_rate", "channels", "samples")
+    return (in_pieces(utterances.select(REC, UTT, "sample_rate", "channels", "samples"))
             .mapInPandas(embed, f"{REC} string, {UTT} long, voice array<double>"))
 
 

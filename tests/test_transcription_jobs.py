@@ -10,7 +10,9 @@ import numpy as np
 import pyspark.cloudpickle as cloudpickle
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from speechframes.operators.transcribe import transcribe
 from speechframes.plans.transcription import file_transcription
 from speechframes.sinks.outputs import deliver_once, deliver_rows, deliveries_in_doubt, upsert_by_recording
 
@@ -120,3 +122,24 @@ def test_recording_without_segments_any_more_loses_its_old_ones(spark):
     covered = spark.createDataFrame([("a",), ("b",)], "recording_id string")
     merged = upsert_by_recording(old, new, covered).collect()
     assert sorted((r.recording_id, r.text) for r in merged) == [("a", "new"), ("c", "old")]
+
+
+def memory_told(model_name: str):
+    """A recogniser that says how much memory its process holds, in MB."""
+    def recognise(samples, rate):
+        with open("/proc/self/statm") as f:
+            held = int(f.read().split()[1]) * os.sysconf("SC_PAGE_SIZE") >> 20
+        return [(0, len(samples) * 1000 // rate, f"{held} {float(samples[-1])}")]
+    return recognise
+
+
+def test_long_utterances_reach_the_recogniser_one_at_a_time(spark):
+    n = 1_500_000
+    audio = F.concat(F.array_repeat(F.lit(0.25).cast("float"), n), F.array(F.col("id").cast("float")))
+    utterances = spark.range(0, 60, 1, 1).select(
+        F.lit("r").alias("recording_id"), F.col("id").alias("utterance_idx"), F.lit(0).alias("start_sample"),
+        F.lit(16000).alias("sample_rate"), F.lit(1).alias("channels"), audio.alias("samples"))
+    rows = transcribe(utterances, memory_told).collect()
+    assert [(r.utterance_idx, r.end_ms, float(r.text.split()[1])) for r in rows] == [
+        (i, (n + 1) // 16, float(i)) for i in range(60)]
+    assert max(int(r.text.split()[0]) for r in rows) < 320  # all of them together are 360 MB of samples
