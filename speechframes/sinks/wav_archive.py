@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from speechframes.functions.audio import frame_size, idiv
 from speechframes.sinks.outputs import shared_folder
+from speechframes.sources.frames import in_even_shares
 
 # An hour of audio at 16 kHz, and at 8 kHz too.
 FRAMES_PER_FILE = 112_500
@@ -109,10 +110,11 @@ def write_wav_files(frames: DataFrame, folder: str, frames_per_file: int = FRAME
     a short frame is filled up with silence unless it is the file's last.
     Copies of a frame count once. ``sha256`` covers the samples without the
     header. A task that runs again writes the same files again. The folder
-    must be one that all executors share.
+    must be one that all executors share. The frames are counted first, to set the number of tasks.
     """
     files, root = shared_folder(folder)
     files.create_dir(root, recursive=True)
-    ordered = (frames_as_pcm16(frames, frames_per_file).repartition("recording_id", "file_idx")
-               .sortWithinPartitions("recording_id", "file_idx", "frame_idx"))
+    key = ["recording_id", "file_idx"]
+    ordered = (in_even_shares(frames_as_pcm16(frames, frames_per_file).repartition(*key), frames.count(), *key)
+               .sortWithinPartitions(*key, "frame_idx"))
     return ordered.mapInPandas(_file_writer(folder), WRITTEN_SCHEMA)
