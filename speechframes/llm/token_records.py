@@ -18,10 +18,14 @@ a file left behind by a lost task is not in it.
 from __future__ import annotations
 
 import os
+import re
 import struct
+import sys
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +42,13 @@ HEAD_BYTES, CHECK_BYTES, ID_BYTES = 12, 4, 8
 NO_ID = -(1 << 63)
 END_ID = 0
 
-# How byte-level vocabularies cut a text; a piece encodes to the same ids wherever it stands.
-PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-REMEMBERED_PIECES = 300_000
+# A word with all the white space before it; byte-level vocabularies encode it to the same ids wherever it stands.
+WORDS = regex.compile(r"\s*\S+|\s+")
+# A space before which a text can't be cut.
+SPACE_IN_SPACES = re.compile(r"\s (?!\S)")
+REMEMBERED_WORDS = 600_000
+LONGEST_REMEMBERED = 32
+MEMORY = "speechframes_word_memory"
 FILE_BYTES = 64 << 20
 
 
@@ -70,28 +78,73 @@ def read_record(file) -> bytes | None:
     return body[:-4]
 
 
-class PieceEncoder:
-    """Encodes texts with the tokenizers library, each distinct piece once."""
+def split_words(text: str) -> list[str]:
+    """A text cut before the white space of each word; where only single spaces divide words, the faster way."""
+    if "\0" in text or SPACE_IN_SPACES.search(text):
+        return WORDS.findall(text)
+    return text.replace(" ", "\0 ").split("\0")
+
+
+class WordEncoder:
+    """Encodes texts with the tokenizers library and a byte-level vocabulary, each distinct word once.
+
+    A word here begins with the white space before it, so no token reaches from one word into the next.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
-        self.pattern = regex.compile(PIECE_PATTERN)
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = regex.compile(f"({'|'.join(map(regex.escape, special))})") if special else None
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.width = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        # Each letter of a token stands for one byte.
+        vocab = self.tokenizer.get_vocab(with_added_tokens=False)
+        self.token_bytes = np.zeros(max(vocab.values()) + 1, np.int64)
+        self.token_bytes[list(vocab.values())] = list(map(len, vocab))
         self.known: dict[str, bytes] = {}
 
+    @classmethod
+    def kept(cls, path: str) -> WordEncoder:
+        """This process's encoder of a vocabulary file, with the words that it remembers from earlier tasks.
+
+        It is kept in a module of its own, since this one may come anew with each task.
+        """
+        memory = vars(sys.modules.setdefault(MEMORY, ModuleType(MEMORY)))
+        file = os.stat(path)
+        version = path, file.st_mtime_ns, file.st_size
+        if memory.get("version") != version:
+            memory.update(encoder=cls(path), version=version)
+        return memory["encoder"]
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text, at the width of the vocabulary."""
-        split = self.special.split if self.special else lambda t: [t]
-        pieces = [[p for i, part in enumerate(split(t)) for p in ([part] if i % 2 else self.pattern.findall(part))]
-                  for t in texts]
-        if len(self.known) > REMEMBERED_PIECES:
-            self.known = {}
-        new = list(dict.fromkeys(p for one in pieces for p in one if p not in self.known))
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.known.update((p, np.array(e.ids, self.width).tobytes()) for p, e in zip(new, encoded, strict=True))
-        return [b"".join(map(self.known.__getitem__, p)) for p in pieces]
+        # Special tokens may take in white space around them.
+        special = {i for i, t in enumerate(texts) if any(s in t for s in self.special)}
+        words = [[] if i in special else split_words(t) for i, t in enumerate(texts)]
+        if len(self.known) > REMEMBERED_WORDS:
+            # Common words are mostly among those met first.
+            self.known = dict(islice(self.known.items(), REMEMBERED_WORDS // 2))
+        new = list(set().union(*words).difference(self.known))
+        self.known.update(zip(new, self._encode_words(new), strict=True))
+        out = [b"".join(map(self.known.__getitem__, w)) for w in words]
+        for i in special:
+            out[i] = np.array(self.tokenizer.encode(texts[i], add_special_tokens=False).ids, self.width).tobytes()
+        for word in new:
+            if len(word) > LONGEST_REMEMBERED:
+                del self.known[word]
+        return out
+
+    def _encode_words(self, words: list[str]) -> list[bytes]:
+        """The ids of each word. The library takes all words at once; the bytes of the tokens tell where each ends."""
+        if not words:
+            return []
+        encoded = self.tokenizer.encode_batch_fast([words], is_pretokenized=True, add_special_tokens=False)[0]
+        ids = np.array(encoded.ids, self.width)
+        token_ends = np.cumsum(self.token_bytes[ids])
+        word_ends = np.cumsum([len(w.encode()) for w in words])
+        if token_ends[-1:].sum() != word_ends[-1]:
+            raise ValueError("the vocabulary is not byte-level: its tokens don't add up to the text")
+        ends = (np.searchsorted(token_ends, word_ends, side="right") * ids.itemsize).tolist()
+        data = ids.tobytes()
+        return [data[a:b] for a, b in zip([0, *ends[:-1]], ends, strict=True)]
 
 
 def write_records(docs: DataFrame, vocabulary: str, folder: str, id_col: str = "doc_id", text_col: str = "text",
@@ -116,7 +169,7 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, id_col: str = "
 
         for part in portions(batches):
             if encoder is None:
-                encoder = PieceEncoder(vocabulary)
+                encoder = WordEncoder.kept(vocabulary)
                 end = np.array([end_id], encoder.width).tobytes()
             ids = encoder.encode([t or "" for t in part.column("text").to_pylist()])
             for key, one in zip(part.column("id").to_pylist(), ids, strict=True):

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import io
 import os
+import random
 import zlib
 
 import numpy as np
+import pyspark.cloudpickle as cloudpickle
 import pytest
 from tokenizers import Tokenizer
 
+import speechframes
 from speechframes.llm import token_records
-from speechframes.llm.token_records import frame, read_at, read_record, read_records, write_records
+from speechframes.llm.token_records import WordEncoder, frame, read_at, read_record, read_records, write_records
 from speechframes.session import scratch_path
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -44,6 +47,34 @@ def test_odd_tables(spark):
         assert sorted((r.doc_id or 0, r.start) for r in got) == ([(0, 0), (3, 2), (3, 4)] if rows is docs else [])
 
 
+def test_words_encode_as_within_the_text(monkeypatch):
+    monkeypatch.setattr(token_records, "REMEMBERED_WORDS", 500)
+    parts = [" ", " ", "  ", "\n", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "\u2003", "\u3000", "a", "don't", "'s", "12", "½", "漢字",
+             "🙂", "!", "long" * 20, "<|", "<|endoftext|>"]
+    some = random.Random(5)
+    texts = ["".join(some.choices(parts, k=some.randint(0, 12))) for _ in range(4000)]
+    library, encoder = Tokenizer.from_file(PATH), WordEncoder(PATH)
+    got = [ids for at in range(0, 4000, 500) for ids in encoder.encode(texts[at:at + 500])]
+    assert [np.frombuffer(ids, encoder.width).tolist() for ids in got] == [
+        e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+    assert max(map(len, encoder.known)) <= token_records.LONGEST_REMEMBERED
+
+
+def test_later_tasks_remember_words(spark):
+    def words_known(n: int) -> int:
+        encoder = WordEncoder.kept(PATH)
+        encoder.encode([f"number{n}"])
+        return len(encoder.known)
+
+    # As when the package is sent with each task.
+    cloudpickle.register_pickle_by_value(speechframes)
+    try:
+        known = spark.sparkContext.parallelize(range(24), 24).map(words_known).collect()
+    finally:
+        cloudpickle.unregister_pickle_by_value(speechframes)
+    assert max(known) > 1
+
+
 def test_damage_is_noticed():
     # Deliberately corrupted records.
     good = frame(b"content")
