long_recording_transcription: shuffle only speech, and only once

Symptom: Transcribing long files shuffled about four times the bytes of the input table; all audio, silence too, was shuffled to find its utterance, and speech once more to be put together.
Evidence: the profiler, 0.06 GB: 245 MB shuffle written and 245 MB read, 0.33 GB disk; stage metrics showed 108 MB for all frames and 65 MB for speech, beside 64 MB that write the input files.
Fix: Once the utterances are known, tasks read just their frames from their places in the files and tag them, so they need no join by frame; the list of utterances is computed once, and the last join may not broadcast audio.
Effect: at 1 GB of input CPU 638 -> 571 s, shuffle 2.51 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 168 -> 168 MB; at 6 GB of input CPU 2277 -> 1998 s, shuffle 15.40 -> 8.36 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 3.65 GB, longest task 17 -> 12 s, peak JVM execution memory of a task 260 -> 260 MB; with hot keys, at 1 GB of input CPU 568 -> 574 s, shuffle 2.51 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.59 -> 0.59 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -50,7 +50,11 @@ def utterance_frame_samples(frames: DataFrame, states: DataFrame, closed_only: b
     join is told not to send them to every executor. Copies are dropped after that, among speech
     frames only and within the join's partitions. The number of tasks follows ``count``, the number of
     states, which are counted if it is not given.
+
+    Distinct frames of closed utterances that already have their utterance_idx are not looked up in the states again.
     """
+    if "utterance_idx" in frames.columns:
+        return frames.select(REC, IDX, "sample_rate", "channels", "samples", "utterance_idx")
     count = states.count() if count is None else count
     member = states.where(F.col("active"))
     if closed_only:

@@ -11,7 +11,8 @@ from speechframes.functions.audio import MAP_MIN_SILENCE_MS
 from speechframes.operators.transcribe import DEFAULT_MODEL, RecogniserFactory, transcribe
 from speechframes.operators.utterances import spans
 from speechframes.plans.transcription import SEGMENT_COLUMNS, frame_detection, utterance_audio_of
-from speechframes.sources.wav_ranges import RANGE_BYTES, read_wav_frames
+from speechframes.session import written_once
+from speechframes.sources.wav_ranges import RANGE_BYTES, read_utterance_frames, read_wav_frames
 
 KEY = ["recording_id", "utterance_idx"]
 NO_SEGMENTS = "array<struct<start_ms:bigint,end_ms:bigint,text:string>>"
@@ -35,12 +36,16 @@ def transcribe_long_files(spark: SparkSession, path: str, output: str, factory:
     Frames are read by byte ranges and scored by energy, or by a ``detector``
     that carries state and can hand it over (see
     :mod:`speechframes.operators.chunk_scores`); utterances are those of one pass over the
-    file either way. The segments are written to ``output``. Returns one row per utterance, closed or still open at the
+    file either way. Their audio is then read from its places in the files, so silence is never shuffled. The
+    segments are written to ``output``. Returns one row per utterance, closed or still open at the
     file's end: recording_id, sample_rate, channels, utterance_idx, start_frame, end_frame (null if open), segments.
     """
     frames = read_wav_frames(spark, path, range_bytes)
     states = frame_detection(frames, min_silence_ms, detector, in_chunks=True)
-    found = transcribe(utterance_audio_of(frames, states), factory, model_name)
+    utterances = written_once(spans(states), "utterances")
+    speech = read_utterance_frames(utterances.where("end_frame is not null"))
+    # Before it is read, audio looks as small as the list of utterances; the hint keeps it from being broadcast.
+    found = transcribe(utterance_audio_of(speech, states.hint("shuffle_hash")), factory, model_name)
     found.select(*SEGMENT_COLUMNS).write.mode("overwrite").parquet(output)
     columns = ["recording_id", "sample_rate", "channels", "utterance_idx", "start_frame", "end_frame", "segments"]
-    return with_segments(spans(states), spark.read.parquet(output)).select(columns)
+    return with_segments(utterances, spark.read.parquet(output)).select(columns)

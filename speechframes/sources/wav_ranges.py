@@ -16,12 +16,14 @@ import struct
 import time
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import groupby
 from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from speechframes.sinks.outputs import shared_folder
@@ -32,6 +34,8 @@ RANGE_BYTES = 64 << 20
 IDLE_SECONDS = 600
 # Frames decoded at once: half a minute at 16 kHz.
 BATCH_FRAMES = 1024
+# Frames of utterances that one task reads: 16 MB of mono audio. Grouping may hold them all before the shuffle.
+SPEECH_FRAMES_PER_TASK = 1 << 13
 
 FRAME_SCHEMA = ("recording_id string, frame_idx bigint, start_sample bigint, sample_rate int, channels int, "
                 "n_valid int, is_last boolean, samples array<float>")
@@ -39,6 +43,8 @@ ARROW_SCHEMA = pa.schema([
     ("recording_id", pa.string()), ("frame_idx", pa.int64()), ("start_sample", pa.int64()), ("sample_rate", pa.int32()),
     ("channels", pa.int32()), ("n_valid", pa.int32()), ("is_last", pa.bool_()), ("samples", pa.list_(pa.float32()))])
 
+SPEECH_COLUMNS = ["recording_id", "frame_idx", "sample_rate", "channels", "samples"]
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -251,6 +257,32 @@ def read_wav_frames(spark: SparkSession, path: str, range_bytes: int = RANGE_BYT
     return spark.read.format("wav_frames").option("rangeBytes", range_bytes).load(path)
 
 
+def _span_frames(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for path, spans in groupby(batch.to_pylist(), key=lambda span: span["recording_id"]):
+            files, name = shared_folder(path)
+            with files.open_input_file(name) as file:
+                layout = read_layout(file, file.size())
+                for span in spans:
+                    for frames in frame_batches(file, path, layout, span["start_frame"], span["end_frame"], None):
+                        number = pa.array([span["utterance_idx"]] * len(frames), pa.int64())
+                        yield frames.select(SPEECH_COLUMNS).append_column("utterance_idx", number)
+
+
+def read_utterance_frames(spans: DataFrame) -> DataFrame:
+    """The frames of closed utterances alone, each with its utterance_idx, read from their places in WAV files.
+
+    ``spans`` has recording_id, utterance_idx, start_frame and end_frame, as found in frames of
+    :func:`read_wav_frames`. The number of tasks follows the length of the speech, which is summed first.
+    """
+    key = ["recording_id", "utterance_idx"]
+    speech = spans.agg(F.sum(F.col("end_frame") - F.col("start_frame"))).first()[0] or 0
+    shared = (spans.select(*key, "start_frame", "end_frame").repartition(speech // SPEECH_FRAMES_PER_TASK + 1, *key)
+              .sortWithinPartitions(*key))
+    return shared.mapInArrow(_span_frames, "recording_id string, frame_idx bigint, sample_rate int, channels int, "
+                                           "samples array<float>, utterance_idx bigint")
+
+
 def follow_wav_frames(spark: SparkSession, path: str, idle_seconds: float = IDLE_SECONDS) -> DataFrame:
     """A stream of the frames of WAV files under a folder, as recorders write them."""
     spark.dataSource.register(WavFrames)

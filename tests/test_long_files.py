@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import re
 import struct
 import sys
 import wave
@@ -15,10 +16,12 @@ from pyspark.sql import functions as F
 from sequential import endpoint_sequence
 from speechframes.operators.chunk_scores import chunked_model_scores
 from speechframes.operators.model_scores import model_scores
+from speechframes.operators.utterances import closed_spans
+from speechframes.plans import long_files
 from speechframes.plans.long_files import transcribe_long_files
-from speechframes.plans.transcription import file_transcription
+from speechframes.plans.transcription import file_transcription, frame_detection, utterance_audio_of
 from speechframes.sources.wav import read_audio_folder, wav_frames
-from speechframes.sources.wav_ranges import read_wav_frames
+from speechframes.sources.wav_ranges import read_utterance_frames, read_wav_frames
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])  # workers can't import this module
 
@@ -152,3 +155,42 @@ def test_long_file_is_transcribed_as_a_short_one(spark, tmp_path, detector):
         _, utterances = endpoint_sequence(sorted((r.frame_idx, r.score) for r in scores.collect()))
         assert sorted((r.start_frame, r.end_frame) for r in got) == utterances
     assert all(r.segments == [] for r in got if r.end_frame is None)
+
+
+def test_audio_read_by_utterance_is_that_of_all_frames(spark, tmp_path):
+    write_wav(tmp_path / "a b.wav", bursts(50, 16000, 4)[:790_001], 16000)
+    write_wav(tmp_path / "c.wav", bursts(60, 8000, 5) // 256, 8000, 2, 1)
+    steady = np.concatenate([bursts(3, 44100), np.full(400_000, 9000), np.zeros(90_000, int)])
+    write_wav(tmp_path / "long.wav", steady, 44100)
+    write_wav(tmp_path / "silent.wav", np.zeros(9_000, int), 16000)
+    frames = read_wav_frames(spark, str(tmp_path), 50_000)
+    states = frame_detection(frames)
+    want = utterance_audio_of(frames, states)
+    got = utterance_audio_of(read_utterance_frames(closed_spans(states)), states).select(want.columns)
+    want = sorted(tuple(map(_plain, r)) for r in want.collect())
+    assert sorted(tuple(map(_plain, r)) for r in got.collect()) == want
+    assert {r[0].rsplit("/", 1)[1] for r in want} == {"a b.wav", "c.wav", "long.wav"}
+
+
+def test_long_files_shuffle_only_speech_and_only_once(spark, tmp_path, monkeypatch):
+    heard = []
+
+    def transcribe(utterances, *rest):
+        heard.append(utterances)
+        return long_transcribe(utterances, *rest)
+
+    long_transcribe = long_files.transcribe
+    monkeypatch.setattr(long_files, "transcribe", transcribe)
+    write_wav(tmp_path / "a.wav", bursts(20, 16000, 6), 16000)
+    transcribe_long_files(spark, str(tmp_path / "a.wav"), str(tmp_path / "out"), tell_length)
+    mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted")
+    plan = heard[0]._jdf.queryExecution().explainString(mode)
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", plan)
+    # samples: of frames or whole utterances; buf: the frames collected for an utterance in one task
+    assert sum("samples#" in columns or "buf#" in columns for columns in shuffled) == 1
+    assert "ShuffledHashJoin" in plan and "BroadcastExchange" not in plan
+
+
+def test_files_without_speech_have_no_utterances(spark, tmp_path):
+    write_wav(tmp_path / "a.wav", np.zeros(40_000, int), 16000)
+    assert transcribe_long_files(spark, str(tmp_path / "a.wav"), str(tmp_path / "out"), tell_length).collect() == []
