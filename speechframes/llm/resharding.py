op4_resharding: shuffle only documents that change shard

Symptom: Resharding shuffled the text of every document of a changed shard, though most documents stay where they are.
Evidence: the profiler, 0.51 GB: 576 MB shuffle written and 576 MB read, 1.09 GB disk; 563 MB of it in the stage that hands texts to the writers.
Fix: Documents that stay in their shard are written by the tasks that read them; only those that come from another shard are shuffled. This reads the documents once more.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 220 -> 229 s, shuffle 0.70 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.44 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 70 MB; at 6 GB of input CPU 1310 -> 777 s, shuffle 6.95 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 24.38 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 220 -> 214 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -132,12 +132,16 @@ def reshard(docs: DataFrame, old: Column, shards: int, folder: str, id_col: str
     transfers = cheapest_transfers(held, [total * (k + 1) // shards - total * k // shards for k in range(shards)])
     changed = sorted({s for i, j, _ in transfers if i != j for s in (i, j)})
     at = place(F.col(id_col))
-    placed = docs.withColumn("shard", new_shard(old, at, cut_points(rows, transfers)))
+    shard = new_shard(old, at, cut_points(rows, transfers))
+    placed = docs.withColumn("shard", shard)
     moved = F.col("shard").isin(changed)
     if not changed:
         return placed
-    # A shard is written by several tasks, each with a stretch of its order.
-    (placed.where(moved).repartition("shard", F.shiftright(at, 60)).write.partitionBy("shard").parquet(folder))
+    # Most documents stay in their shard and are written by the tasks that read them. Those that come from another
+    # one are gathered first, so that few tasks write to each shard, each with a stretch of its order.
+    staying = docs.where(shard == old).withColumn("shard", shard).where(moved)
+    coming = docs.where(shard != old).withColumn("shard", shard).repartition("shard", F.shiftright(at, 60))
+    staying.unionByName(coming).write.partitionBy("shard").parquet(folder)
     schema = placed.schema
     back = docs.sparkSession.read.schema(schema).parquet(folder).select(*schema.names)
     return back.unionByName(placed.where(~moved))

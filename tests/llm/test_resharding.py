@@ -42,6 +42,20 @@ def test_shards_become_equal_and_keep_every_row(spark):
     assert stay > 0.4 * len(rows)
 
 
+def test_documents_that_stay_are_written_where_they_are_read(spark, tmp_path):
+    # three present shards, each in a partition of its own; the last one gives to the others
+    docs = spark.range(0, 3000, 1, 3).select(
+        F.col("id").alias("doc_id"), F.expr("repeat('a', if(id < 2000, 99, 129))").alias("text"),
+        F.expr("int(id div 1000)").alias("now"))
+    reshard(docs, F.col("now"), 3, str(tmp_path / "shards"))
+    task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("task")
+    written = spark.read.parquet(str(tmp_path / "shards")).select("now", "shard", task)
+    counts = {tuple(r[:3]): r[3] for r in written.groupBy("now", "shard", "task").count().collect()}
+    assert sum(counts.values()) == 3000
+    assert {key for key in counts if key[0] == key[1]} == {(0, 0, 0), (1, 1, 1), (2, 2, 2)}
+    assert all(task > 2 for now, shard, task in counts if now != shard)
+
+
 def test_odd_tables(spark):
     schema = "doc_id long, text string"
     for rows in ([], [(1, None)], [(None, "a"), (None, "b"), (2, "c"), (2, "c")]):
