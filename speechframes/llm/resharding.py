op4_resharding: read documents no more once all shards are written

Symptom: After the changed shards were written, numbering the documents still read all the original texts as well.
Evidence: the profiler, 0.51 GB: 164 task seconds a GB, the largest stage reading 512,820 rows for 256,410 documents; the second half are originals of which none is kept when every shard changed.
Fix: When every shard changed, the result is read from the written shards alone.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 220 -> 229 s, shuffle 0.70 -> 0.48 GB, spill 0.00 -> 0.00 GB, read 2.45 -> 2.44 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 102 -> 70 MB; at 6 GB of input CPU 1310 -> 777 s, shuffle 6.95 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 24.41 -> 24.38 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 239 -> 239 MB; with hot keys, at 0.6 GB of input CPU 220 -> 214 s, shuffle 0.21 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.73 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 69 -> 70 MB.

@@ -144,6 +144,8 @@ def reshard(docs: DataFrame, old: Column, shards: int, folder: str, id_col: str
     staying.unionByName(coming).write.partitionBy("shard").parquet(folder)
     schema = placed.schema
     back = docs.sparkSession.read.schema(schema).parquet(folder).select(*schema.names)
+    if set(range(shards)) <= set(changed):  # no document is left to take from where it was
+        return back
     return back.unionByName(placed.where(~moved))
 
 

@@ -47,7 +47,9 @@ def test_documents_that_stay_are_written_where_they_are_read(spark, tmp_path):
     docs = spark.range(0, 3000, 1, 3).select(
         F.col("id").alias("doc_id"), F.expr("repeat('a', if(id < 2000, 99, 129))").alias("text"),
         F.expr("int(id div 1000)").alias("now"))
-    reshard(docs, F.col("now"), 3, str(tmp_path / "shards"))
+    got = reshard(docs, F.col("now"), 3, str(tmp_path / "shards"))
+    assert got.count() == 3000 and len(got.inputFiles()) > 3
+    assert "Range" not in got._jdf.queryExecution().toString()  # all shards changed: documents aren't read again
     task = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).cast("int").alias("task")
     written = spark.read.parquet(str(tmp_path / "shards")).select("now", "shard", task)
     counts = {tuple(r[:3]): r[3] for r in written.groupBy("now", "shard", "task").count().collect()}
